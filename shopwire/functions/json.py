@@ -8,7 +8,7 @@ ends with ``}``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, carriage return, line feed.
@@ -24,6 +24,17 @@ def parse_object(text: Column) -> Column:
     return F.when(shaped, F.try_parse_json(text))
 
 
+def with_parsed(df: DataFrame, text_col: str = "value", name: str = "_v") -> DataFrame:
+    """``df`` plus ``name``, the parsed object of ``text_col`` (see :func:`parse_object`).
+
+    The parse is the costly step, so it is produced by a one-element
+    ``explode``: the optimizer never inlines a generated column into filters
+    or projections above it, so each message is parsed exactly once however
+    many fields are read from it.
+    """
+    return df.select("*", F.explode(F.array(parse_object(F.col(text_col)))).alias(name))
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``), NULL when absent."""
     return F.try_variant_get(v, path, "variant")

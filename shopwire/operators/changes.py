@@ -34,9 +34,7 @@ def decode(messages: DataFrame) -> DataFrame:
     Keeps ``timestamp``, the raw ``value`` and the parsed record ``_v`` for the
     routing steps, plus ``_table_ok`` / ``_data_ok`` for the validity filter.
     """
-    parsed = messages.select(
-        "partition", "offset", "timestamp", "value", J.parse_object(F.col("value")).alias("_v")
-    )
+    parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
     v = F.col("_v")
     ok = v.isNotNull()
     data = J.field(v, "$.data")
@@ -92,7 +90,7 @@ def envelope_table(messages: DataFrame) -> DataFrame:
     """The change topic as a table with a fixed envelope schema; a field of
     another JSON type, and every field of a message that is not one JSON
     object, is NULL."""
-    parsed = messages.select("partition", "offset", J.parse_object(F.col("value")).alias("_v"))
+    parsed = J.with_parsed(messages.select("partition", "offset", "value"))
     v = F.col("_v")
 
     def string_field(path: str):

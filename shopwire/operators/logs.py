@@ -45,9 +45,7 @@ def decode(messages: DataFrame, keep_record: bool = False) -> DataFrame:
     claim without an integer ts), ``no_page`` (a page record with displays but
     no page object).  Rejected rows keep only partition, offset and timestamp.
     """
-    parsed = messages.select(
-        "partition", "offset", "timestamp", "value", J.parse_object(F.col("value")).alias("_v")
-    )
+    parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
     v = F.col("_v")
     fields = parsed.select(
         "partition",

@@ -30,12 +30,13 @@ ROUTED = ["fact", "dimension"]
 UNROUTED = ["no_rule", "unsupported_sink", "bad_rule"]
 
 
-def route(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
+def route(changes: DataFrame, rule_versions: DataFrame, versions_bound: int | None = None) -> DataFrame:
     """Route valid changes (see ``changes.valid_changes``) by rule versions.
 
     The rule versions are a configuration table, a few rows per source table
-    and operation; they are broadcast after a size check, so the change
-    stream is never shuffled for routing.  Adds ``route``, ``sink_table``,
+    and operation; they are broadcast after a size check (``versions_bound``
+    is an upper bound on their rows when known), so the change stream is
+    never shuffled for routing.  Adds ``route``, ``sink_table``,
     ``sink_pk`` (``id`` default for dimensions), ``kept`` (sorted data keys
     listed by the rule; empty unless routed) and ``_key`` (dimension key
     column).
@@ -51,7 +52,7 @@ def route(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
         F.col("sink_pk").alias("_sink_pk"),
         R.rule_columns(F.col("sink_columns")).alias("_cols"),
     )
-    rv = broadcast_if_small(rv)
+    rv = broadcast_if_small(rv, row_bound=versions_bound)
     ts = F.col("timestamp")
     cond = (
         (F.col("source_table") == F.col("_r_table"))

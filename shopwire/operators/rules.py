@@ -47,9 +47,8 @@ def _rule_struct(v: Column, side: str) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.select(
-        "partition", "offset", "timestamp", "value", J.parse_object(F.col("value")).alias("_v")
-    ).withColumn("_op", J.text(F.col("_v"), "$.op"))
+    parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
+    return parsed.withColumn("_op", J.text(F.col("_v"), "$.op"))
 
 
 def normalize_changefeed(messages: DataFrame) -> DataFrame:
@@ -63,10 +62,18 @@ def normalize_changefeed(messages: DataFrame) -> DataFrame:
     """
     p = _parsed(messages).filter(F.col("_v").isNotNull() & F.col("_op").isin(KNOWN_OPS))
     v = F.col("_v")
-    before = _rule_struct(v, "before")
-    after = _rule_struct(v, "after")
-    before_present = J.is_object(J.field(v, "$.before"))
-    key_changed = before_present & ~(
+    p = p.select(
+        "partition",
+        "offset",
+        "timestamp",
+        "_v",
+        "_op",
+        _rule_struct(v, "before").alias("_before"),
+        _rule_struct(v, "after").alias("_after"),
+        J.is_object(J.field(v, "$.before")).alias("_has_before"),
+    )
+    before, after = F.col("_before"), F.col("_after")
+    key_changed = F.col("_has_before") & ~(
         before["source_table"].eqNullSafe(after["source_table"])
         & before["operate_type"].eqNullSafe(after["operate_type"])
     )
@@ -184,6 +191,12 @@ def versions(feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def versions_row_bound(snapshot: DataFrame, messages: DataFrame) -> int:
+    """Upper bound on rule versions: one per snapshot row, at most two per
+    change message (a key change emits a delete and an update)."""
+    return snapshot.count() + 2 * messages.count()
+
+
 def snapshot_versions(snapshot: DataFrame) -> DataFrame:
     """The snapshot alone as rule versions valid for all time."""
     return snapshot.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..functions import json as J
 from ..functions.text import strict_bigint
 from ..operators import changes as C
 from ..operators import dimensions as D
@@ -15,16 +16,87 @@ from ..operators import rules as R
 from ..sources import tables
 
 
-# Decoding and filtering ------------------------------------------------------
+class ChangeFeed:
+    """The change topic and rule tables of one folder, with the derived
+    DataFrames built once and shared by the queries that need them."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self._memo: dict = {}
+
+    def _get(self, name, build):
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
+    @property
+    def messages(self) -> DataFrame:
+        return self._get("messages", lambda: tables.db_changes(self.spark, self.tables_dir))
+
+    @property
+    def decoded(self) -> DataFrame:
+        return self._get("decoded", lambda: C.decode(self.messages))
+
+    @property
+    def snapshot(self) -> DataFrame:
+        return self._get("snapshot", lambda: tables.rule_snapshot(self.spark, self.tables_dir))
+
+    @property
+    def rule_messages(self) -> DataFrame:
+        return self._get("rule_messages", lambda: tables.rule_changes(self.spark, self.tables_dir))
+
+    @property
+    def rule_events(self) -> DataFrame:
+        return self._get("rule_events", lambda: R.normalize_changefeed(self.rule_messages))
+
+    @property
+    def feed(self) -> DataFrame:
+        return self._get("feed", lambda: R.feed(self.snapshot, self.rule_events))
+
+    @property
+    def versions_bound(self) -> int:
+        return self._get(
+            "bound", lambda: R.versions_row_bound(self.snapshot, self.rule_messages)
+        )
+
+    def routed(self, as_of: bool = True) -> DataFrame:
+        def build():
+            valid = C.valid_changes(self.decoded)
+            if as_of:
+                versions = R.versions(self.feed)
+            else:
+                versions = R.snapshot_versions(self.snapshot)
+            return RT.route(valid, versions, self.versions_bound)
+
+        return self._get(("routed", as_of), build)
+
+    @property
+    def cells(self) -> DataFrame:
+        return self._get("cells", lambda: RT.kept_cells(self.routed()))
+
+    @property
+    def dim_tables(self) -> DataFrame:
+        return self._get(
+            "dim_tables", lambda: D.provision(R.rule_rows(self.snapshot, self.rule_events))
+        )
+
+    @property
+    def dim_writes(self) -> DataFrame:
+        return self._get("dim_writes", lambda: D.dimension_cells(self.cells, self.dim_tables))
+
+    def dims(self, on_delete: str = "upsert") -> DataFrame:
+        return self._get(
+            ("dims", on_delete), lambda: D.upsert(self.dim_writes, self.dim_tables, on_delete)
+        )
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.decode(tables.db_changes(spark, tables_dir))
+# Decoding and filtering ------------------------------------------------------
 
 
 def change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope fields of every change message, or ``malformed_json``."""
-    d = _decoded(spark, tables_dir)
+    d = ChangeFeed(spark, tables_dir).decoded
     ok = F.col("reject_reason").isNull()
     return d.select(
         "partition",
@@ -36,14 +108,14 @@ def change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded changes with ``valid``: non-blank table name and a data object."""
-    return C.with_validity(_decoded(spark, tables_dir)).select(
+    return C.with_validity(ChangeFeed(spark, tables_dir).decoded).select(
         "partition", "offset", "source_table", "type", "valid"
     )
 
 
 def bootstrap_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid changes with the sent type and the type used for routing."""
-    return C.valid_changes(_decoded(spark, tables_dir)).select(
+    return C.valid_changes(ChangeFeed(spark, tables_dir).decoded).select(
         "partition", "offset", "source_table", "type_in", F.col("type").alias("type_out")
     )
 
@@ -56,17 +128,9 @@ def json_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rules -----------------------------------------------------------------------
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.normalize_changefeed(tables.rule_changes(spark, tables_dir))
-
-
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.feed(tables.rule_snapshot(spark, tables_dir), _events(spark, tables_dir))
-
-
 def debezium_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule changefeed as insert, update and delete events of whole rule rows."""
-    return _events(spark, tables_dir).drop("timestamp")
+    return ChangeFeed(spark, tables_dir).rule_events.drop("timestamp")
 
 
 def rule_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +140,12 @@ def rule_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_changefeed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule snapshot followed by its normalised changes, in feed order."""
-    return _feed(spark, tables_dir).orderBy("_order").drop("_order")
+    return ChangeFeed(spark, tables_dir).feed.orderBy("_order").drop("_order")
 
 
 def current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule set in force after the whole changefeed."""
-    return R.current(_feed(spark, tables_dir))
+    return R.current(ChangeFeed(spark, tables_dir).feed)
 
 
 def rule_sync_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,62 +156,54 @@ def rule_sync_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     the current rules as written.
     """
     out = out_dir or session.run_dir(spark, "rule_sync")
-    feed = _feed(spark, tables_dir)
-    R.versions(feed).write.mode("overwrite").parquet(f"{out}/versions")
-    R.changefeed_rejects(tables.rule_changes(spark, tables_dir)).write.mode("overwrite").parquet(
-        f"{out}/rejects"
-    )
-    R.current(feed).write.mode("overwrite").parquet(f"{out}/rules")
+    cf = ChangeFeed(spark, tables_dir)
+    R.versions(cf.feed).write.mode("overwrite").parquet(f"{out}/versions")
+    R.changefeed_rejects(cf.rule_messages).write.mode("overwrite").parquet(f"{out}/rejects")
+    R.current(cf.feed).write.mode("overwrite").parquet(f"{out}/rules")
     return spark.read.parquet(f"{out}/rules")
 
 
 # Routing ---------------------------------------------------------------------
 
 
-def _routed(spark: SparkSession, tables_dir: str, as_of: bool = True) -> DataFrame:
-    valid = C.valid_changes(_decoded(spark, tables_dir))
-    if as_of:
-        versions = R.versions(_feed(spark, tables_dir))
-    else:
-        versions = R.snapshot_versions(tables.rule_snapshot(spark, tables_dir))
-    return RT.route(valid, versions)
-
-
 def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid change routed by the start-of-week rule snapshot."""
-    return RT.route_rows(_routed(spark, tables_dir, as_of=False))
+    return RT.route_rows(ChangeFeed(spark, tables_dir).routed(as_of=False))
 
 
 def route_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid change routed by the rule in force at its message time."""
-    return RT.route_rows(_routed(spark, tables_dir))
+    return RT.route_rows(ChangeFeed(spark, tables_dir).routed())
 
 
 def unrouted_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid changes that reach no output, with the reason."""
-    return RT.unrouted(_routed(spark, tables_dir))
+    return RT.unrouted(ChangeFeed(spark, tables_dir).routed())
 
 
 def rule_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells each routed change keeps, as text."""
-    return RT.kept_cells(_routed(spark, tables_dir)).select(
+    return ChangeFeed(spark, tables_dir).cells.select(
         "partition", "offset", "column", F.col("cell").alias("value")
     )
 
 
 def fact_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact messages: kept cells as JSON, on the topic the rule names."""
-    return RT.fact_records(_routed(spark, tables_dir)).select("partition", "offset", "topic", "value")
+    return RT.fact_records(ChangeFeed(spark, tables_dir).routed()).select(
+        "partition", "offset", "topic", "value"
+    )
 
 
 def change_volume_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes per source table, type as sent and routing outcome."""
-    decoded = _decoded(spark, tables_dir)
-    checked = C.with_validity(decoded)
-    invalid = checked.filter(~F.col("valid")).select(
-        "source_table", "type", F.lit("invalid").alias("outcome")
+    cf = ChangeFeed(spark, tables_dir)
+    invalid = (
+        C.with_validity(cf.decoded)
+        .filter(~F.col("valid"))
+        .select("source_table", "type", F.lit("invalid").alias("outcome"))
     )
-    routed = _routed_from(spark, tables_dir, decoded).select(
+    routed = cf.routed().select(
         "source_table", F.col("type_in").alias("type"), F.col("route").alias("outcome")
     )
     return invalid.unionByName(routed).groupBy("source_table", "type", "outcome").agg(
@@ -155,79 +211,59 @@ def change_volume_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _routed_from(spark: SparkSession, tables_dir: str, decoded: DataFrame) -> DataFrame:
-    return RT.route(C.valid_changes(decoded), R.versions(_feed(spark, tables_dir)))
-
-
 # Dimensions ------------------------------------------------------------------
 
 
-def _rule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rule_rows(tables.rule_snapshot(spark, tables_dir), _events(spark, tables_dir))
-
-
 def dim_provision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension tables to create: columns, key and creation suffix."""
-    return D.provision(_rule_rows(spark, tables_dir))
+    return ChangeFeed(spark, tables_dir).dim_tables
 
 
 def dim_rule_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension rules whose column list lacks their key."""
-    return D.rule_rejects(_rule_rows(spark, tables_dir))
-
-
-def _dim_writes(spark: SparkSession, tables_dir: str):
-    tables_ = dim_provision(spark, tables_dir)
-    cells = RT.kept_cells(_routed(spark, tables_dir))
-    return D.dimension_cells(cells, tables_), tables_
+    cf = ChangeFeed(spark, tables_dir)
+    return D.rule_rejects(R.rule_rows(cf.snapshot, cf.rule_events))
 
 
 def dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension tables in long form after upserting every routed dimension change."""
-    writes, tables_ = _dim_writes(spark, tables_dir)
-    return D.upsert(writes, tables_)
+    return ChangeFeed(spark, tables_dir).dims()
 
 
 def dim_upsert_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension tables where a delete removes the key's row."""
-    writes, tables_ = _dim_writes(spark, tables_dir)
-    return D.upsert(writes, tables_, on_delete="delete")
+    return ChangeFeed(spark, tables_dir).dims(on_delete="delete")
 
 
 def dim_changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cache keys of dimension rows changed by updates or deletes."""
-    writes, _ = _dim_writes(spark, tables_dir)
-    return D.changed_keys(writes)
-
-
-def _order_facts(spark: SparkSession, tables_dir: str, routed: DataFrame | None = None) -> DataFrame:
-    """Facts of topic ``dwd_order_info`` as cell texts per message."""
-    routed = routed if routed is not None else _routed(spark, tables_dir)
-    cells = RT.kept_cells(routed).filter(
-        (F.col("route") == "fact") & (F.col("sink_table") == "dwd_order_info")
-    )
-    wanted = ["id", "user_id", "province_id", "total_amount", "create_time"]
-    return cells.groupBy("partition", "offset", "timestamp").agg(
-        *[F.max(F.when(F.col("column") == c, F.col("cell"))).alias(c) for c in wanted]
-    )
+    return D.changed_keys(ChangeFeed(spark, tables_dir).dim_writes)
 
 
-def _all_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every dwd_order_info fact, also those that keep no cell text of interest."""
-    routed = _routed(spark, tables_dir)
-    facts = routed.filter((F.col("route") == "fact") & (F.col("sink_table") == "dwd_order_info"))
-    texts = _order_facts(spark, tables_dir, routed)
-    return facts.select("partition", "offset", "timestamp").join(
-        texts, ["partition", "offset", "timestamp"], "left"
+def _fact_texts(cf: ChangeFeed, topic: str, columns: list[str]) -> DataFrame:
+    """Every fact of ``topic`` with the texts of the given cells (NULL when not kept)."""
+    facts = cf.routed().filter((F.col("route") == "fact") & (F.col("sink_table") == topic))
+    return facts.select(
+        "partition",
+        "offset",
+        "timestamp",
+        *[
+            F.when(
+                F.array_contains(F.col("kept"), c),
+                J.cell_text(F.col("value"), F.lit(c), F.col("_cells")[c]),
+            ).alias(c)
+            for c in columns
+        ],
     )
 
 
 def dim_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order facts enriched with the buyer's user dimension row; a miss gives NULLs."""
-    facts = _all_order_facts(spark, tables_dir).select(
+    cf = ChangeFeed(spark, tables_dir)
+    facts = _fact_texts(cf, "dwd_order_info", ["id", "user_id"]).select(
         "partition", "offset", F.col("id").alias("order_id"), "user_id"
     )
-    users = D.wide(dim_upsert(spark, tables_dir), "dim_user_info", ["name", "user_level", "gender"])
+    users = D.wide(cf.dims(), "dim_user_info", ["name", "user_level", "gender"])
     return D.lookup(facts, "user_id", users).select(
         "partition", "offset", "order_id", "user_id", "name", "user_level", "gender"
     )
@@ -236,15 +272,9 @@ def dim_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_lookup_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order detail facts checked against the product dimension by two ANDed
     equalities, product id and product name, one dimension row per lookup."""
-    routed = _routed(spark, tables_dir)
-    cells = RT.kept_cells(routed).filter(
-        (F.col("route") == "fact") & (F.col("sink_table") == "dwd_order_detail")
-    )
-    facts = cells.groupBy("partition", "offset").agg(
-        F.max(F.when(F.col("column") == "sku_id", F.col("cell"))).alias("sku_id"),
-        F.max(F.when(F.col("column") == "sku_name", F.col("cell"))).alias("sku_name"),
-    )
-    skus = D.wide(dim_upsert(spark, tables_dir), "dim_sku_info", ["id", "sku_name", "price", "tm_id"])
+    cf = ChangeFeed(spark, tables_dir)
+    facts = _fact_texts(cf, "dwd_order_detail", ["sku_id", "sku_name"]).drop("timestamp")
+    skus = D.wide(cf.dims(), "dim_sku_info", ["id", "sku_name", "price", "tm_id"])
     return D.lookup_first(
         facts, skus, [("sku_id", "id"), ("sku_name", "sku_name")], ["price", "tm_id"]
     )
@@ -254,7 +284,7 @@ def dim_sql_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension read back as typed rows; values that do not
     convert exactly become NULL."""
     cols = ["id", "spu_id", "price", "sku_name", "tm_id", "category3_id", "create_time"]
-    sku = D.wide(dim_upsert(spark, tables_dir), "dim_sku_info", cols)
+    sku = D.wide(ChangeFeed(spark, tables_dir).dims(), "dim_sku_info", cols)
     return sku.select(
         strict_bigint(F.col("id")).alias("id"),
         strict_bigint(F.col("spu_id")).alias("spu_id"),
@@ -268,8 +298,11 @@ def dim_sql_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orders and amount per province, from the latest message of each order."""
-    facts = _all_order_facts(spark, tables_dir)
-    latest = facts.groupBy(F.col("id")).agg(
+    cf = ChangeFeed(spark, tables_dir)
+    facts = _fact_texts(
+        cf, "dwd_order_info", ["id", "province_id", "total_amount", "create_time"]
+    ).filter(F.col("id").isNotNull())
+    latest = facts.groupBy("id").agg(
         F.max_by(
             F.struct("province_id", "total_amount", "create_time"),
             F.struct("timestamp", "partition", "offset"),
@@ -278,10 +311,10 @@ def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest.select(
         "id",
         F.col("o.province_id").alias("province_id"),
-        typed_amount(F.col("o.total_amount")).alias("amount"),
-        F.to_date(F.col("o.create_time").substr(1, 10).try_cast("date")).alias("day"),
-    ).filter(F.col("id").isNotNull())
-    provinces = D.wide(dim_upsert(spark, tables_dir), "dim_base_province", ["name"])
+        F.col("o.total_amount").try_cast("decimal(18,2)").alias("amount"),
+        F.col("o.create_time").substr(1, 10).try_cast("date").alias("day"),
+    )
+    provinces = D.wide(cf.dims(), "dim_base_province", ["name"])
     j = D.lookup(latest, "province_id", provinces, prefix="province_")
     return j.groupBy("day", "province_id").agg(
         F.max("province_name").alias("province_name"),
@@ -290,10 +323,6 @@ def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def typed_amount(s):
-    return s.try_cast("decimal(18,2)")
-
-
 # The batch job ---------------------------------------------------------------
 
 
@@ -310,11 +339,10 @@ def change_routing_job(
     ``output, rows`` per output.
     """
     out = out_dir or session.run_dir(spark, "change_routing")
-    decoded = _decoded(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    cf = ChangeFeed(spark, tables_dir)
+    decoded = cf.decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        feed = _feed(spark, tables_dir)
-        versions = R.versions(feed)
-        tables_ = D.provision(R.rule_rows(tables.rule_snapshot(spark, tables_dir), _events(spark, tables_dir)))
+        tables_ = cf.dim_tables
         tables_.write.mode("overwrite").parquet(f"{out}/dimension_tables")
         decoded.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "timestamp", "value"
@@ -323,7 +351,7 @@ def change_routing_job(
         checked.filter(~F.col("valid")).select(
             "partition", "offset", "timestamp", "source_table", "type", "value"
         ).write.mode("overwrite").parquet(f"{out}/invalid")
-        routed = RT.route(C.valid_changes(decoded), versions).persist(StorageLevel.MEMORY_AND_DISK)
+        routed = cf.routed().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             RT.unrouted(routed).write.mode("overwrite").parquet(f"{out}/unrouted")
             RT.fact_records(routed).select("topic", "partition", "offset", "value").write.mode(
