@@ -100,7 +100,7 @@ def cell_text(raw: Column, key: Column, cell: Column) -> Column:
     objects and arrays, NULL for JSON null.
     """
     t = F.try_variant_get(cell, "$", "string")
-    numeric_like = t.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & (
+    numeric_like = t.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z") & (
         t.contains(".") | t.contains("E") | t.contains("e")
     )
     pattern = F.concat(

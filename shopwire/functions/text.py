@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A 64-bit integer as plain text: optional sign, then decimal digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 MS_PER_DAY = 86_400_000
 
@@ -22,7 +22,7 @@ def strict_bigint(s: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Comma-separated fields with trailing empty fields dropped, as Java's
     ``String.split(",")`` does (``"1,create,,"`` has two fields)."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1)
 
 
 def not_blank(s: Column) -> Column:

@@ -172,13 +172,13 @@ def lookup_first(
 
 def typed_decimal(s, precision: int, scale: int):
     """DECIMAL(precision, scale) of plain decimal text that converts exactly, else NULL."""
-    pattern = rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}})?$" if scale else r"^[+-]?[0-9]+$"
+    pattern = rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}})?\z" if scale else r"^[+-]?[0-9]+\z"
     return F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})"))
 
 
 def typed_timestamp_utc(s):
     """TIMESTAMP of ``yyyy-MM-dd HH:mm:ss`` text read in UTC, else NULL."""
-    pat = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pat = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
     parts = [F.regexp_extract(s, pat, i).cast("int") for i in range(1, 7)]
     return F.when(
         s.rlike(pat),

@@ -397,3 +397,54 @@ def delay_quantiles(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+def late_events(
+    pay_events: DataFrame,
+    receipt_events: DataFrame,
+    order_paths: DataFrame,
+    receipt_paths: DataFrame,
+    disorder_s: int = 1,
+) -> DataFrame:
+    """Events a file-by-file stream drops as late: ``side, path, line_no, ts, watermark``.
+
+    Trigger ``k`` reads the ``k``-th file of each log in path order
+    (``*_paths`` list every file, also those without events).  Before
+    trigger ``k`` an input's watermark is the greatest ts of its events in
+    earlier triggers minus ``disorder_s``; the query's watermark is the
+    smaller of the two, and undefined (nothing is late) while an input has
+    had no events.  An event at or below the
+    watermark of its trigger is late.  Only per-file maxima travel through
+    the window; events are matched to their trigger by a join on the path.
+    """
+    from pyspark.sql.window import Window as W
+
+    def ranked(paths: DataFrame, side: str) -> DataFrame:
+        return paths.select("path").distinct().select(
+            F.lit(side).alias("side"),
+            "path",
+            (F.dense_rank().over(W.partitionBy(F.lit(side)).orderBy("path")) - 1).alias("k"),
+        )
+
+    files = ranked(order_paths, "pay").unionByName(ranked(receipt_paths, "receipt"))
+    events = (
+        pay_events.select(F.lit("pay").alias("side"), "path", "line_no", "ts")
+        .unionByName(receipt_events.select(F.lit("receipt").alias("side"), "path", "line_no", "ts"))
+        .join(files, ["side", "path"])
+    )
+    per_file = events.groupBy("side", "k").agg(F.max("ts").alias("max_ts"))
+    ks = files.select("k").distinct()
+    grid = ks.select(F.lit("pay").alias("side"), "k").unionByName(
+        ks.select(F.lit("receipt").alias("side"), "k")
+    )
+    before = W.partitionBy("side").orderBy("k").rowsBetween(W.unboundedPreceding, -1)
+    prior = grid.join(per_file, ["side", "k"], "left").select(
+        "k", F.max("max_ts").over(before).alias("prior_max")
+    )
+    both = F.count("prior_max") == 2
+    wm = prior.groupBy("k").agg(F.when(both, F.min("prior_max") - disorder_s).alias("watermark"))
+    return (
+        events.join(wm, "k")
+        .filter(F.col("ts") <= F.col("watermark"))
+        .select("side", "path", "line_no", "ts", F.col("watermark").cast("bigint").alias("watermark"))
+    )

@@ -105,6 +105,15 @@ def receipt_delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> Data
     return ops.delay_quantiles(pay_interval_join(spark, tables_dir))
 
 
+def late_payment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pays and receipts that a stream reading one hour file of each log per
+    trigger, with 1 s of allowed disorder, drops as late."""
+    p, r = _events(spark, tables_dir)
+    return ops.late_events(
+        p, r, tables.order_log(spark, tables_dir), tables.receipt_log(spark, tables_dir)
+    )
+
+
 def payment_interval_match_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
