@@ -117,11 +117,17 @@ def upsert(writes: DataFrame, tables: DataFrame, on_delete: str = "upsert") -> D
     )
 
 
-def changed_keys(writes: DataFrame) -> DataFrame:
-    """Cache keys ``dim:<lower(table)>:<key>`` of keys touched by an update or delete."""
-    u = writes.filter(F.col("type").isin("update", "delete"))
+def changed_keys(cells: DataFrame) -> DataFrame:
+    """Cache keys ``dim:<lower(table)>:<key>`` of dimension keys touched by an
+    update or delete; ``cells`` are kept cells of routed changes
+    (``routing.kept_cells``).  Inserts and backfill evict nothing."""
+    u = cells.filter(
+        (F.col("route") == "dimension")
+        & F.col("key").isNotNull()
+        & F.col("type").isin("update", "delete")
+    )
     return u.select(
-        F.concat(F.lit("dim:"), F.lower(F.col("dim_table")), F.lit(":"), F.col("key")).alias(
+        F.concat(F.lit("dim:"), F.lower(F.col("sink_table")), F.lit(":"), F.col("key")).alias(
             "cache_key"
         )
     ).distinct()

@@ -237,7 +237,7 @@ def dim_upsert_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cache keys of dimension rows changed by updates or deletes."""
-    return D.changed_keys(ChangeFeed(spark, tables_dir).dim_writes)
+    return D.changed_keys(ChangeFeed(spark, tables_dir).cells)
 
 
 def _fact_texts(cf: ChangeFeed, topic: str, columns: list[str]) -> DataFrame:
@@ -357,11 +357,12 @@ def change_routing_job(
             RT.fact_records(routed).select("topic", "partition", "offset", "value").write.mode(
                 "overwrite"
             ).partitionBy("topic").json(f"{out}/facts")
-            writes = D.dimension_cells(RT.kept_cells(routed), tables_)
+            cells = RT.kept_cells(routed)
+            writes = D.dimension_cells(cells, tables_)
             D.upsert(writes, tables_).write.mode("overwrite").partitionBy("dim_table").parquet(
                 f"{out}/dimensions"
             )
-            D.changed_keys(writes).write.mode("overwrite").parquet(f"{out}/changed_keys")
+            D.changed_keys(cells).write.mode("overwrite").parquet(f"{out}/changed_keys")
         finally:
             routed.unpersist()
     finally:

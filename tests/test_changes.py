@@ -104,7 +104,7 @@ def test_dimension_upsert(spark):
     dim = {(x.key, x.column): x.value for x in D.upsert(writes, tables_).collect()}
     assert dim == {("1", "id"): "1", ("1", "name"): None, ("1", "segment"): "B", ("1", "ref_id"): None}
     assert D.upsert(writes, tables_, on_delete="delete").count() == 0
-    keys = [x.cache_key for x in D.changed_keys(writes).collect()]
+    keys = [x.cache_key for x in D.changed_keys(RT.kept_cells(r)).collect()]
     assert keys == ["dim:dim_user_info:1"]
     rejects = {(x.source_table, x.operate_type) for x in D.rule_rejects(snap.withColumn("_order", F.lit(1))).collect()}
     assert rejects == {("sku_info", "insert"), ("sku_info", "update")}
