@@ -53,3 +53,11 @@ def day_of_seconds(s: Column, timezone: str = "UTC") -> Column:
 def day_of_timestamp(ts: Column, timezone: str = "UTC") -> Column:
     """Calendar date of a TIMESTAMP instant in ``timezone``."""
     return F.to_date(local_datetime(ts, timezone))
+
+
+def fail_on(reason: Column, what: str) -> Column:
+    """``reason`` unchanged, but a non-NULL reason fails the query; used by
+    ``strict`` decoding, which refuses bad input instead of quarantining it."""
+    return F.when(
+        reason.isNotNull(), F.raise_error(F.concat(F.lit(f"bad {what}: "), reason))
+    ).otherwise(reason)

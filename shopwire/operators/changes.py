@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.text import not_blank
+from ..functions.text import fail_on, not_blank
 
 DECODED_COLUMNS = [
     "partition",
@@ -27,12 +27,13 @@ DECODED_COLUMNS = [
 ]
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Envelope fields of each change and ``reject_reason`` (``malformed_json``
     when the text is not one JSON object).
 
     Keeps ``timestamp``, the raw ``value`` and the parsed record ``_v`` for the
     routing steps, plus ``_table_ok`` / ``_data_ok`` for the validity filter.
+    With ``strict`` a malformed message fails the query instead.
     """
     parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
     v = F.col("_v")
@@ -51,7 +52,8 @@ def decode(messages: DataFrame) -> DataFrame:
         J.integer(v, "$.ts").alias("commit_ts"),
         J.integer(v, "$.xid").alias("xid"),
         F.when(J.is_object(data), F.size(J.as_map(data))).cast("int").alias("n_fields"),
-        F.when(~ok, F.lit("malformed_json")).alias("reject_reason"),
+        (fail_on(F.when(~ok, F.lit("malformed_json")), "change message") if strict
+         else F.when(~ok, F.lit("malformed_json"))).alias("reject_reason"),
         (J.is_string(table) & not_blank(J.text(table))).alias("_table_ok"),
         J.is_object(data).alias("_data_ok"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.text import day_of_millis
+from ..functions.text import day_of_millis, fail_on
 
 START_TOPIC = "dwd_start_log"
 PAGE_TOPIC = "dwd_page_log"
@@ -34,7 +34,7 @@ DECODED_COLUMNS = [
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def decode(messages: DataFrame, keep_record: bool = False) -> DataFrame:
+def decode(messages: DataFrame, keep_record: bool = False, strict: bool = False) -> DataFrame:
     """Decode log messages into key fields and one reject reason.
 
     Returns ``partition, offset, timestamp, mid, is_new, ts, kind, page_id,
@@ -44,6 +44,7 @@ def decode(messages: DataFrame, keep_record: bool = False) -> DataFrame:
     not an object), ``no_mid`` (mid missing or null), ``no_ts`` (a new-visitor
     claim without an integer ts), ``no_page`` (a page record with displays but
     no page object).  Rejected rows keep only partition, offset and timestamp.
+    With ``strict`` a rejected message fails the query instead.
     """
     parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
     v = F.col("_v")
@@ -74,7 +75,9 @@ def decode(messages: DataFrame, keep_record: bool = False) -> DataFrame:
             F.lit("no_page"),
         )
     )
-    with_reason = fields.withColumn("reject_reason", reason)
+    with_reason = fields.withColumn(
+        "reject_reason", fail_on(reason, "log message") if strict else reason
+    )
     ok = F.col("reject_reason").isNull()
 
     def keep(name: str, src: str) -> Column:

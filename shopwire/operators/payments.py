@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.text import day_of_seconds, split_fields, strict_bigint
+from ..functions.text import day_of_seconds, fail_on, split_fields, strict_bigint
 
 # A receipt pairs with a pay of the same transaction when it is stamped from
 # LOWER_BOUND_S seconds before to UPPER_BOUND_S seconds after it, inclusive.
@@ -58,15 +58,17 @@ def _reject(n_fields_needed: int, fields: Column, numbers: list[Column]) -> Colu
     )
 
 
-def parse_order_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def parse_order_lines(lines: DataFrame, keep_line: bool = False, strict: bool = False) -> DataFrame:
     """Order lines -> ``path, line_no, user_id, action, or_id, ts, reject_reason``.
 
     A line needs four fields once trailing empty fields are dropped; user and
     time must be plain 64-bit integers.  Text is kept exactly; extra fields are
-    ignored.  A rejected line has NULL parsed columns.
+    ignored.  A rejected line has NULL parsed columns; with ``strict`` it
+    fails the query instead.
     """
     f = split_fields(F.col("line"))
     reason = _reject(4, f, [F.get(f, 0), F.get(f, 3)])
+    reason = fail_on(reason, "order line") if strict else reason
     ok = reason.isNull()
     return lines.select(
         "path",
@@ -80,10 +82,11 @@ def parse_order_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
-def parse_receipt_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def parse_receipt_lines(lines: DataFrame, keep_line: bool = False, strict: bool = False) -> DataFrame:
     """Receipt lines -> ``path, line_no, or_id, pay_equipment, ts, reject_reason``."""
     f = split_fields(F.col("line"))
     reason = _reject(3, f, [F.get(f, 2)])
+    reason = fail_on(reason, "receipt line") if strict else reason
     ok = reason.isNull()
     return lines.select(
         "path",

@@ -279,3 +279,10 @@ def test_summary_laws(spark, sf001):
     assert all(abs(v - 1) < 1e-9 for v in per.values())
 
 
+
+
+def test_strict_parsing_fails_on_bad_lines(spark):
+    good = ops.parse_order_lines(lines(spark, ["1,pay,a,1"]), strict=True)
+    assert good.count() == 1
+    with pytest.raises(Exception):
+        ops.parse_order_lines(lines(spark, ["1,pay,a,1", "oops"]), strict=True).collect()
