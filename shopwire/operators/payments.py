@@ -260,7 +260,8 @@ def reconcile(
     next event is of its side within its deadline, else unmatched.  Result
     columns: ``side, path, line_no, or_id, ts, status, partner_path,
     partner_line_no, by_path, by_line_no`` plus ``user_id`` and
-    ``pay_equipment`` of the event.
+    ``pay_equipment`` of the event, and ``is_last``: no later event of the
+    transaction in ``events``.
     """
     side_rank = F.when(F.col("side") == "pay", 0).otherwise(1)
     w = Window.partitionBy("or_id").orderBy(
@@ -320,6 +321,7 @@ def reconcile(
         F.when(~even, prv_line).when(pairs_next, nxt_line).alias("partner_line_no"),
         F.when(F.coalesce(superseded, F.lit(False)), nxt_path).alias("by_path"),
         F.when(F.coalesce(superseded, F.lit(False)), nxt_line).alias("by_line_no"),
+        nxt_side.isNull().alias("is_last"),
     )
     return out
 

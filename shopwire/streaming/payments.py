@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..operators import payments as ops
 from . import batches as B
@@ -204,16 +203,10 @@ def _decide(events: DataFrame, horizon: DataFrame | None):
     ready = e.filter(is_ready)
     later = e.filter(~is_ready).select(*EVENT_COLUMNS)
     out = _with_wm(ops.reconcile(ready.drop("wm")), horizon)
-    w = Window.partitionBy("or_id").orderBy(
-        F.col("ts").desc(),
-        F.when(F.col("side") == "pay", 0).otherwise(1).desc(),
-        F.col("path").desc(),
-        F.col("line_no").desc(),
-    )
     wait = F.when(F.col("side") == "pay", ops.PAY_WAIT_S).otherwise(ops.RECEIPT_WAIT_S)
     out = out.withColumn(
         "_open",
-        (F.row_number().over(w) == 1)
+        F.col("is_last")
         & F.col("status").startswith("unmatched")
         & (F.col("ts") + wait > F.col("wm")),
     )
