@@ -35,6 +35,16 @@ def with_parsed(df: DataFrame, text_col: str = "value", name: str = "_v") -> Dat
     return df.select("*", F.explode(F.array(parse_object(F.col(text_col)))).alias(name))
 
 
+def materialize(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus the given columns, computed once per row.
+
+    Like :func:`with_parsed`, the values come out of a one-row ``inline``,
+    so filters on them are never rewritten into the expressions that
+    compute them (which would evaluate every extraction twice).
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``), NULL when absent."""
     return F.try_variant_get(v, path, "variant")

@@ -40,23 +40,20 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     ok = v.isNotNull()
     data = J.field(v, "$.data")
     table = J.field(v, "$.table")
-    return parsed.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "value",
-        "_v",
-        J.text(v, "$.database").alias("database"),
-        J.text(v, "$.table").alias("source_table"),
-        J.text(v, "$.type").alias("type"),
-        J.integer(v, "$.ts").alias("commit_ts"),
-        J.integer(v, "$.xid").alias("xid"),
-        F.when(J.is_object(data), F.size(J.as_map(data))).cast("int").alias("n_fields"),
-        (fail_on(F.when(~ok, F.lit("malformed_json")), "change message") if strict
-         else F.when(~ok, F.lit("malformed_json"))).alias("reject_reason"),
-        (J.is_string(table) & not_blank(J.text(table))).alias("_table_ok"),
-        J.is_object(data).alias("_data_ok"),
+    malformed = F.when(~ok, F.lit("malformed_json"))
+    out = J.materialize(
+        parsed,
+        database=J.text(v, "$.database"),
+        source_table=J.text(v, "$.table"),
+        type=J.text(v, "$.type"),
+        commit_ts=J.integer(v, "$.ts"),
+        xid=J.integer(v, "$.xid"),
+        n_fields=F.when(J.is_object(data), F.size(J.as_map(data))).cast("int"),
+        reject_reason=fail_on(malformed, "change message") if strict else malformed,
+        _table_ok=J.is_string(table) & not_blank(J.text(table)),
+        _data_ok=J.is_object(data),
     )
+    return out
 
 
 def with_validity(decoded: DataFrame) -> DataFrame:

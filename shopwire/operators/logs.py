@@ -48,22 +48,16 @@ def decode(messages: DataFrame, keep_record: bool = False, strict: bool = False)
     """
     parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
     v = F.col("_v")
-    fields = parsed.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "value",
-        "_v",
-        J.is_object(J.field(v, "$.common")).alias("_common_ok"),
-        J.text(v, "$.common.mid").alias("_mid"),
-        J.text(v, "$.common.is_new").alias("_is_new"),
-        J.integer(v, "$.ts").alias("_ts"),
-        F.when(J.is_object(J.field(v, "$.start")), F.lit("start"))
-        .otherwise(F.lit("page"))
-        .alias("_kind"),
-        J.is_object(J.field(v, "$.page")).alias("_page_ok"),
-        J.text(v, "$.page.page_id").alias("_page_id"),
-        F.coalesce(F.array_size(J.as_array(v, "$.displays")), F.lit(0)).alias("_n_displays"),
+    fields = J.materialize(
+        parsed,
+        _common_ok=J.is_object(J.field(v, "$.common")),
+        _mid=J.text(v, "$.common.mid"),
+        _is_new=J.text(v, "$.common.is_new"),
+        _ts=J.integer(v, "$.ts"),
+        _kind=F.when(J.is_object(J.field(v, "$.start")), F.lit("start")).otherwise(F.lit("page")),
+        _page_ok=J.is_object(J.field(v, "$.page")),
+        _page_id=J.text(v, "$.page.page_id"),
+        _n_displays=F.coalesce(F.array_size(J.as_array(v, "$.displays")), F.lit(0)),
     )
     reason = (
         F.when(F.col("_v").isNull(), F.lit("malformed_json"))
@@ -205,16 +199,25 @@ def display_rows(repaired: DataFrame) -> DataFrame:
     )
 
 
+def _flag_variant(flag: Column) -> Column:
+    """The flag as a JSON string VARIANT; the usual ``"1"``/``"0"`` are constants."""
+    return (
+        F.when(flag == "1", F.parse_json(F.lit('"1"')))
+        .when(flag == "0", F.parse_json(F.lit('"0"')))
+        .otherwise(J.string_variant(flag))
+    )
+
+
 def _record_json(v: Column, is_new: Column) -> Column:
-    """The whole record with ``common.is_new`` set to ``is_new``, as JSON text."""
-    common = J.put(J.as_map(v, "$.common"), "is_new", J.string_variant(is_new))
+    """The whole record with ``common.is_new`` set to ``is_new`` (a VARIANT), as JSON text."""
+    common = J.put(J.as_map(v, "$.common"), "is_new", is_new)
     return F.to_json(J.put(J.as_map(v), "common", F.to_variant_object(common)))
 
 
-def _display_json(e: Column, page_id: Column) -> Column:
+def _display_json(e: Column, page_id: Column, page_v: Column) -> Column:
     """A display element with ``page_id`` set to the page's (dropped when the page has none)."""
     m = F.map_filter(J.as_map(e), lambda k, x: k != F.lit("page_id"))
-    with_page = F.map_concat(m, F.create_map(F.lit("page_id"), J.string_variant(page_id)))
+    with_page = F.map_concat(m, F.create_map(F.lit("page_id"), page_v))
     return F.to_json(F.when(page_id.isNull(), m).otherwise(with_page))
 
 
@@ -227,10 +230,22 @@ def topic_records(repaired: DataFrame) -> DataFrame:
     three topics.
     """
     v = F.col("_v")
+    repaired = J.materialize(
+        repaired,
+        _flag_v=_flag_variant(F.col("is_new_out")),
+        _page_v=J.string_variant(F.col("page_id")),
+        _as_sent=J.is_string(J.field(v, "$.common.is_new"))
+        & (F.col("is_new_out") == F.col("is_new_in")),
+    )
+    # A record whose flag is unchanged and was sent as text is written as
+    # received; only repaired records are serialised again.
+    head_value = F.when(F.col("_as_sent"), F.col("value")).otherwise(
+        _record_json(v, F.col("_flag_v"))
+    )
     head = F.struct(
         F.when(F.col("kind") == "start", F.lit(START_TOPIC)).otherwise(F.lit(PAGE_TOPIC)).alias("topic"),
         F.lit(None).cast("int").alias("pos"),
-        _record_json(v, F.col("is_new_out")).alias("value"),
+        head_value.alias("value"),
     )
     has_displays = (F.col("kind") == "page") & J.is_object(J.field(v, "$.page"))
     elements = F.coalesce(J.as_array(v, "$.displays"), F.array().cast("array<variant>"))
@@ -239,7 +254,7 @@ def topic_records(repaired: DataFrame) -> DataFrame:
         lambda e, i: F.struct(
             F.lit(DISPLAY_TOPIC).alias("topic"),
             i.cast("int").alias("pos"),
-            _display_json(e, F.col("page_id")).alias("value"),
+            _display_json(e, F.col("page_id"), F.col("_page_v")).alias("value"),
         ),
     )
     msgs = F.concat(F.array(head), displays)

@@ -222,3 +222,24 @@ def test_redelivered_points_to_first(spark):
     df = messages(spark, ["a", "b", "a", "a"])
     got = sorted(map(tuple, reports.redelivered(df, "app_log").collect()))
     assert got == [("app_log", 0, 2, 0, 0), ("app_log", 0, 3, 0, 0)]
+
+
+def test_topic_records_match_python_rebuild(spark, sf001):
+    flags = {(r.partition, r.offset): r.is_new_out for r in plans.new_visitor_repair(spark, sf001).collect()}
+    raw = {(r.partition, r.offset): json.loads(r.value) for r in spark.read.parquet(f"{sf001}/app_log.parquet").collect()
+           if (r.partition, r.offset) in flags}
+    expect = {}
+    for key, rec in raw.items():
+        out = json.loads(json.dumps(rec))
+        out["common"]["is_new"] = flags[key]
+        kind = "dwd_start_log" if isinstance(rec.get("start"), dict) else "dwd_page_log"
+        expect[(kind, *key, None)] = out
+        if kind == "dwd_page_log" and isinstance(rec.get("page"), dict):
+            for i, e in enumerate(rec.get("displays") or []):
+                d = dict(e)
+                d.pop("page_id", None)
+                if rec["page"].get("page_id") is not None:
+                    d["page_id"] = rec["page"]["page_id"]
+                expect[("dwd_display_log", *key, i)] = d
+    got = {(r.topic, r.partition, r.offset, r.pos): json.loads(r.value) for r in plans.log_topic_records(spark, sf001).collect()}
+    assert got == expect
