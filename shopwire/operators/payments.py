@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.joins import broadcast_if_small
 from ..functions.text import day_of_seconds, fail_on, split_fields, strict_bigint
 
 # A receipt pairs with a pay of the same transaction when it is stamped from
@@ -241,8 +242,55 @@ def payment_events(pay_events: DataFrame, receipt_events: DataFrame) -> DataFram
     return p.unionByName(r)
 
 
+# A transaction id with more events than this is split into independent
+# groups before its window is sorted (see ``_split_busy_keys``).
+BUSY_KEY_EVENTS = 100_000
+# Time span used to find quiet gaps inside a busy transaction id.
+SPAN_S = 3600
+
+
+def _split_busy_keys(events: DataFrame, gap_s: int, busy_events: int) -> DataFrame:
+    """``events`` plus ``_grp``: events of one id in different groups never
+    interact.
+
+    Two consecutive events of one id more than ``gap_s`` apart (the longest
+    wait) cannot link, supersede or match, so the matching state is empty
+    after such a gap.  Ids with more than ``busy_events`` events are cut
+    into hourly spans; consecutive spans closer than ``gap_s`` merge into
+    one group.  Every other id is one group, so its events are not moved.
+    Counting per id is a map-side combined aggregation, and only the busy
+    ids' spans (a few rows each) are joined back.
+    """
+    counts = events.groupBy("or_id").agg(F.count(F.lit(1)).alias("_n"))
+    busy = broadcast_if_small(counts.filter(F.col("_n") > busy_events).select("or_id"))
+    span = F.floor(F.col("ts") / SPAN_S)
+    spans = (
+        events.join(busy, "or_id", "left_semi")
+        .groupBy("or_id", span.alias("_span"))
+        .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    )
+    w = Window.partitionBy("or_id").orderBy("_span")
+    starts = spans.withColumn(
+        "_new", F.coalesce(F.col("_first") - F.lag("_last").over(w) > gap_s, F.lit(True))
+    )
+    groups = starts.select(
+        "or_id",
+        "_span",
+        F.sum(F.col("_new").cast("int"))
+        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_grp"),
+    )
+    joined = events.withColumn("_span", span).join(
+        broadcast_if_small(groups), ["or_id", "_span"], "left"
+    )
+    return joined.withColumn("_grp", F.coalesce(F.col("_grp"), F.lit(0))).drop("_span")
+
+
 def reconcile(
-    events: DataFrame, pay_wait_s: int = PAY_WAIT_S, receipt_wait_s: int = RECEIPT_WAIT_S
+    events: DataFrame,
+    pay_wait_s: int = PAY_WAIT_S,
+    receipt_wait_s: int = RECEIPT_WAIT_S,
+    busy_events: int | None = BUSY_KEY_EVENTS,
 ) -> DataFrame:
     """One-to-one matching of pays and receipts per transaction.
 
@@ -257,14 +305,22 @@ def reconcile(
     when the sides differ and it falls within the predecessor's deadline.
     Maximal runs of links alternate wait / match, so positions 0-1, 2-3, ...
     of a run are pairs; a run's unpaired last event is superseded when the
-    next event is of its side within its deadline, else unmatched.  Result
+    next event is of its side within its deadline, else unmatched.
+
+    A transaction id with more than ``busy_events`` events is first split
+    at quiet gaps (see ``_split_busy_keys``) so that it does not sort in a
+    single task; ``None`` keeps every id whole.  Result
     columns: ``side, path, line_no, or_id, ts, status, partner_path,
     partner_line_no, by_path, by_line_no`` plus ``user_id`` and
     ``pay_equipment`` of the event, and ``is_last``: no later event of the
     transaction in ``events``.
     """
     side_rank = F.when(F.col("side") == "pay", 0).otherwise(1)
-    w = Window.partitionBy("or_id").orderBy(
+    if busy_events is not None:
+        events = _split_busy_keys(events, max(pay_wait_s, receipt_wait_s), busy_events)
+    else:
+        events = events.withColumn("_grp", F.lit(0))
+    w = Window.partitionBy("or_id", "_grp").orderBy(
         F.col("ts"), side_rank, F.col("path"), F.col("line_no")
     )
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -196,13 +196,15 @@ def _decide(events: DataFrame, horizon: DataFrame | None):
     ``wm``, since a later event could still match or supersede it.  Without
     a horizon (end of input) everything is decided.
     """
+    # A micro-batch holds about one hour of events, so ids are kept whole
+    # rather than paying the busy-id split's extra jobs on every trigger.
     if horizon is None:
-        return ops.reconcile(events), None
+        return ops.reconcile(events, busy_events=None), None
     e = _with_wm(events, horizon)
     is_ready = F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False))
     ready = e.filter(is_ready)
     later = e.filter(~is_ready).select(*EVENT_COLUMNS)
-    out = _with_wm(ops.reconcile(ready.drop("wm")), horizon)
+    out = _with_wm(ops.reconcile(ready.drop("wm"), busy_events=None), horizon)
     wait = F.when(F.col("side") == "pay", ops.PAY_WAIT_S).otherwise(ops.RECEIPT_WAIT_S)
     out = out.withColumn(
         "_open",

@@ -148,7 +148,7 @@ def sequential_model(spec, pay_wait=5, receipt_wait=3):
 
 
 event_lists = st.lists(
-    st.tuples(st.sampled_from(["a", "b", "c", ""]), st.sampled_from(["P", "R"]), st.integers(0, 30)),
+    st.tuples(st.sampled_from(["a", "b", "c", ""]), st.sampled_from(["P", "R"]), st.integers(0, 30) | st.integers(3590, 3620) | st.integers(7190, 7210)),
     min_size=1,
     max_size=40,
 )
@@ -286,3 +286,13 @@ def test_strict_parsing_fails_on_bad_lines(spark):
     assert good.count() == 1
     with pytest.raises(Exception):
         ops.parse_order_lines(lines(spark, ["1,pay,a,1", "oops"]), strict=True).collect()
+
+
+@settings(max_examples=8, deadline=None)
+@given(event_lists)
+def test_busy_key_split_changes_nothing(spark, spec):
+    p, r = events(spark, spec)
+    e = ops.payment_events(p, r)
+    whole = {(o.path, o.line_no): o.status for o in ops.reconcile(e, busy_events=None).collect()}
+    split = {(o.path, o.line_no): o.status for o in ops.reconcile(e, busy_events=0).collect()}
+    assert split == whole == sequential_model(spec)
