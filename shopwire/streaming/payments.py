@@ -8,7 +8,7 @@ events.  An event at or below the watermark in force when its batch starts
 is late: it is listed and dropped.
 
 Each micro-batch is one Spark job that writes a single table, partitioned by
-``kind``: its outputs (``pair`` or ``outcome``, ``late``, ``reject``) and
+``kind`` (and outcome ``status``): its outputs (``pair`` or ``outcome``, ``late``, ``reject``) and
 the state the next batch needs (``max`` per side, ``pending`` events that
 may still pair with future ones).  A batch reads only the previous batch's
 state, and a retried batch overwrites its own folder, so every pair and
@@ -52,6 +52,10 @@ RECORD_FIELDS = [
     ("max_ts", "bigint"),
 ]
 RECORD_SCHEMA = ", ".join(f"{n} {t}" for n, t in RECORD_FIELDS)
+# Batch records are stored partitioned by kind and status, so each outcome
+# status has its own folder; these two are read back as partition columns.
+STORED_SCHEMA = ", ".join(f"{n} {t}" for n, t in RECORD_FIELDS if n != "status")
+PARTITIONS = ["kind", "status"]
 EVENT_COLUMNS = ["side", "path", "line_no", "or_id", "ts", "user_id", "pay_equipment"]
 
 
@@ -101,7 +105,7 @@ class _Step:
     """The pieces shared by both payment streams for one micro-batch."""
 
     def __init__(self, spark: SparkSession, batch: DataFrame, batch_id: int, state: str, disorder_s: int):
-        prev = spark.read.schema(RECORD_SCHEMA + ", kind string").parquet(
+        prev = spark.read.schema(STORED_SCHEMA + ", kind string, status string").parquet(
             B.batch_path(state, batch_id - 1)
         )
         self.prev_max = prev.filter(F.col("kind") == "max").select("side", "max_ts")
@@ -137,13 +141,13 @@ def _start(spark: SparkSession, lines: DataFrame, checkpoint: str, process, avai
     state = f"{checkpoint}/batches"
     # Batch -1 is the empty state before the first batch.
     empty = spark.createDataFrame([("none",)], "kind string")
-    B.write_batch(_records(empty.drop("kind"), "none"), state, -1, partition_by=["kind"])
+    B.write_batch(_records(empty.drop("kind"), "none"), state, -1, partition_by=PARTITIONS)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records = process(batch, batch_id, state)
-            B.write_batch(records, state, batch_id, partition_by=["kind"])
+            B.write_batch(records, state, batch_id, partition_by=PARTITIONS)
         finally:
             batch.unpersist()
 
@@ -250,19 +254,19 @@ def finish_reconcile(spark: SparkSession, checkpoint: str) -> None:
     again rewrites the same batch.
     """
     state = f"{checkpoint}/batches"
-    every = spark.read.schema(RECORD_SCHEMA + ", batch_id int, kind string").parquet(state)
+    every = spark.read.schema(STORED_SCHEMA + ", batch_id int, kind string, status string").parquet(state)
     last = every.filter(F.col("kind") != "final").agg(F.max(B.BATCH_COLUMN)).first()[0]
     final_id = (last if last is not None else -1) + 1
     prev = every.filter((F.col(B.BATCH_COLUMN) == final_id - 1) & (F.col("kind") == "pending"))
     decided, _ = _decide(prev.select(*EVENT_COLUMNS), None)
     maxes = every.filter((F.col(B.BATCH_COLUMN) == final_id - 1) & (F.col("kind") == "max"))
     records = _records(decided, "outcome").unionByName(_records(maxes.select("side", "max_ts"), "max"))
-    B.write_batch(records, state, final_id, partition_by=["kind"])
+    B.write_batch(records, state, final_id, partition_by=PARTITIONS)
 
 
 def read_records(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame:
     """Rows of one kind written by every batch of a payment stream."""
-    df = spark.read.schema(RECORD_SCHEMA + ", batch_id int, kind string").parquet(
+    df = spark.read.schema(STORED_SCHEMA + ", batch_id int, kind string, status string").parquet(
         f"{checkpoint}/batches"
     )
     return df.filter((F.col("kind") == kind) & (F.col(B.BATCH_COLUMN) >= 0))
