@@ -89,45 +89,61 @@ def _parse(batch: DataFrame):
     return events, rejects
 
 
-def _watermark(maxes: DataFrame, disorder_s: int) -> DataFrame:
-    """One row ``wm``: the query watermark (epoch seconds) from per-side
-    maxima, NULL until both sides have had events."""
-    both = F.count("max_ts") == 2
-    return maxes.agg(F.when(both, F.min("max_ts") - disorder_s).alias("wm"))
+def _watermark(maxes: list, disorder_s: int):
+    """The query watermark (epoch seconds) from per-side maxima (at most one
+    row per side), or None until both sides have had events."""
+    values = {r["side"]: r["max_ts"] for r in maxes if r["max_ts"] is not None}
+    if len(values) < 2:
+        return None
+    return min(values.values()) - disorder_s
 
 
-def _with_wm(df: DataFrame, wm: DataFrame) -> DataFrame:
-    # wm is a one-row aggregate: attaching it is a broadcast of one row.
-    return df.join(F.broadcast(wm), how="cross")
+def _wm_lit(wm):
+    return F.lit(wm).cast("bigint")
 
 
 class _Step:
-    """The pieces shared by both payment streams for one micro-batch."""
+    """The pieces shared by both payment streams for one micro-batch.
+
+    The per-side maxima are two rows of state, so the watermarks are read to
+    the driver as plain numbers and enter the batch's plan as literals.
+    """
 
     def __init__(self, spark: SparkSession, batch: DataFrame, batch_id: int, state: str, disorder_s: int):
         prev = spark.read.schema(STORED_SCHEMA + ", kind string, status string").parquet(
             B.batch_path(state, batch_id - 1)
         )
-        self.prev_max = prev.filter(F.col("kind") == "max").select("side", "max_ts")
+        prev_max = prev.filter(F.col("kind") == "max").select("side", "max_ts").collect()
         self.pending = prev.filter(F.col("kind") == "pending").select(*EVENT_COLUMNS)
         self.events, self.rejects = _parse(batch)
-        on_time = _with_wm(self.events, _watermark(self.prev_max, disorder_s))
-        late_cond = F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False))
-        self.on_time = on_time.filter(~late_cond).select(*EVENT_COLUMNS)
-        self.late = on_time.filter(late_cond).select(
-            "side", "path", "line_no", "ts", F.col("wm").alias("watermark")
-        )
+        self.events = self.events.persist(StorageLevel.MEMORY_AND_DISK)
         seen = self.events.groupBy("side").agg(F.max("ts").alias("max_ts"))
-        self.max = self.prev_max.unionByName(seen).groupBy("side").agg(F.max("max_ts").alias("max_ts"))
+        merged = {r["side"]: r["max_ts"] for r in prev_max if r["max_ts"] is not None}
+        for r in seen.collect():
+            if r["max_ts"] is not None:
+                merged[r["side"]] = max(merged.get(r["side"], r["max_ts"]), r["max_ts"])
+        self.max = [{"side": k, "max_ts": v} for k, v in sorted(merged.items())]
+        self.max_df = spark.createDataFrame(
+            [(r["side"], r["max_ts"]) for r in self.max], "side string, max_ts bigint"
+        )
+        wm = _watermark(prev_max, disorder_s)
         self.wm_next = _watermark(self.max, disorder_s)
+        late_cond = F.lit(False) if wm is None else F.col("ts") <= _wm_lit(wm)
+        self.on_time = self.events.filter(~late_cond).select(*EVENT_COLUMNS)
+        self.late = self.events.filter(late_cond).select(
+            "side", "path", "line_no", "ts", _wm_lit(wm).alias("watermark")
+        )
 
     def common_records(self) -> DataFrame:
         return (
             _records(self.late, "late")
             .unionByName(_records(self.rejects, "reject"))
-            .unionByName(_records(self.max, "max"))
+            .unionByName(_records(self.max_df, "max"))
         )
 
+    def release(self) -> None:
+        self.events.unpersist()
+
 
 def _sides(events: DataFrame):
     p = events.filter(F.col("side") == "pay").select("path", "line_no", "user_id", "or_id", "ts")
@@ -146,8 +162,9 @@ def _start(spark: SparkSession, lines: DataFrame, checkpoint: str, process, avai
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            records = process(batch, batch_id, state)
+            records, step = process(batch, batch_id, state)
             B.write_batch(records, state, batch_id, partition_by=PARTITIONS)
+            step.release()
         finally:
             batch.unpersist()
 
@@ -179,44 +196,44 @@ def start_interval_join(
         pairs = ops.interval_join(new_p, old_r.unionByName(new_r)).unionByName(
             ops.interval_join(old_p, new_r)
         )
-        keep = _with_wm(s.pending.unionByName(s.on_time), s.wm_next)
+        keep = s.pending.unionByName(s.on_time)
         open_until = F.col("ts") + F.when(F.col("side") == "pay", upper).otherwise(lower)
-        still = keep.filter(F.col("wm").isNull() | (open_until > F.col("wm"))).select(*EVENT_COLUMNS)
+        still = keep if s.wm_next is None else keep.filter(open_until > _wm_lit(s.wm_next))
         return (
             s.common_records()
             .unionByName(_records(pairs, "pair"))
             .unionByName(_records(still, "pending"))
-        )
+        ), s
 
     return _start(spark, lines, checkpoint, process, available_now)
 
 
-def _decide(events: DataFrame, horizon: DataFrame | None):
+def _decide(events: DataFrame, horizon):
     """Reconcile ``events`` in order; returns ``(decided, pending)``.
 
-    ``horizon`` holds ``wm``: no event at or below it can still arrive, so
-    events up to it are in their final order.  Of those, the unpaired last
-    event of a transaction stays pending while its deadline lies beyond
-    ``wm``, since a later event could still match or supersede it.  Without
-    a horizon (end of input) everything is decided.
+    ``horizon`` is a watermark in epoch seconds: no event at or below it can
+    still arrive, so events up to it are in their final order.  Of those,
+    the unpaired last event of a transaction stays pending while its
+    deadline lies beyond the horizon, since a later event could still match
+    or supersede it.  ``"end"`` (end of input) decides everything; ``None``
+    (no watermark yet) decides nothing.
     """
     # A micro-batch holds about one hour of events, so ids are kept whole
     # rather than paying the busy-id split's extra jobs on every trigger.
-    if horizon is None:
+    if horizon == "end":
         return ops.reconcile(events, busy_events=None), None
-    e = _with_wm(events, horizon)
-    is_ready = F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False))
-    ready = e.filter(is_ready)
-    later = e.filter(~is_ready).select(*EVENT_COLUMNS)
-    out = _with_wm(ops.reconcile(ready.drop("wm"), busy_events=None), horizon)
+    if horizon is None:
+        return events.limit(0), events
+    wm = _wm_lit(horizon)
+    ready = events.filter(F.col("ts") <= wm)
+    later = events.filter(F.col("ts") > wm)
+    out = ops.reconcile(ready, busy_events=None)
     wait = F.when(F.col("side") == "pay", ops.PAY_WAIT_S).otherwise(ops.RECEIPT_WAIT_S)
     out = out.withColumn(
         "_open",
-        F.col("is_last")
-        & F.col("status").startswith("unmatched")
-        & (F.col("ts") + wait > F.col("wm")),
+        F.col("is_last") & F.col("status").startswith("unmatched") & (F.col("ts") + wait > wm),
     )
-    decided = out.filter(~F.col("_open")).drop("_open", "wm")
+    decided = out.filter(~F.col("_open")).drop("_open")
     held = out.filter(F.col("_open")).select(*EVENT_COLUMNS)
     return decided, held.unionByName(later)
 
@@ -242,7 +259,7 @@ def start_reconcile(
             s.common_records()
             .unionByName(_records(decided, "outcome"))
             .unionByName(_records(held, "pending"))
-        )
+        ), s
 
     return _start(spark, lines, checkpoint, process, available_now)
 
@@ -258,7 +275,7 @@ def finish_reconcile(spark: SparkSession, checkpoint: str) -> None:
     last = every.filter(F.col("kind") != "final").agg(F.max(B.BATCH_COLUMN)).first()[0]
     final_id = (last if last is not None else -1) + 1
     prev = every.filter((F.col(B.BATCH_COLUMN) == final_id - 1) & (F.col("kind") == "pending"))
-    decided, _ = _decide(prev.select(*EVENT_COLUMNS), None)
+    decided, _ = _decide(prev.select(*EVENT_COLUMNS), "end")
     maxes = every.filter((F.col(B.BATCH_COLUMN) == final_id - 1) & (F.col("kind") == "max"))
     records = _records(decided, "outcome").unionByName(_records(maxes.select("side", "max_ts"), "max"))
     B.write_batch(records, state, final_id, partition_by=PARTITIONS)
