@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import strict_bigint
 from . import rules as R
 
 DIM_COLUMNS = ["dim_table", "key", "column", "value"]
@@ -192,18 +191,3 @@ def typed_timestamp_utc(s):
             parts[0], parts[1], parts[2], parts[3], parts[4], parts[5].cast("decimal(8,6)"), F.lit("UTC")
         ),
     )
-
-
-__all__ = [
-    "provision",
-    "rule_rejects",
-    "dimension_cells",
-    "upsert",
-    "changed_keys",
-    "wide",
-    "lookup",
-    "lookup_first",
-    "typed_decimal",
-    "typed_timestamp_utc",
-    "strict_bigint",
-]

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import json as J
-from ..functions.text import strict_bigint
 from ..operators import changes as C
 from ..operators import dimensions as D
 from ..operators import routing as RT
 from ..operators import rules as R
 from ..sources import tables
+from ..sources.sql import query_rows
 
 
 class ChangeFeed:
@@ -280,20 +280,18 @@ def dim_lookup_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SKU_SCHEMA = (
+    "id bigint, spu_id bigint, price decimal(12,2), sku_name string, tm_id bigint, "
+    "category3_id bigint, create_time timestamp"
+)
+
+
 def dim_sql_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product dimension read back as typed rows; values that do not
-    convert exactly become NULL."""
+    """The product dimension read back by SQL as typed rows; values that do
+    not convert exactly become NULL."""
     cols = ["id", "spu_id", "price", "sku_name", "tm_id", "category3_id", "create_time"]
     sku = D.wide(ChangeFeed(spark, tables_dir).dims(), "dim_sku_info", cols)
-    return sku.select(
-        strict_bigint(F.col("id")).alias("id"),
-        strict_bigint(F.col("spu_id")).alias("spu_id"),
-        D.typed_decimal(F.col("price"), 12, 2).alias("price"),
-        "sku_name",
-        strict_bigint(F.col("tm_id")).alias("tm_id"),
-        strict_bigint(F.col("category3_id")).alias("category3_id"),
-        D.typed_timestamp_utc(F.col("create_time")).alias("create_time"),
-    )
+    return query_rows(spark, "SELECT * FROM {dim_sku_info}", SKU_SCHEMA, dim_sku_info=sku)
 
 
 def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

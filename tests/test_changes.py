@@ -172,3 +172,21 @@ def test_queries_on_tables(spark, sf001):
     counts = {x.output: x.rows for x in plans.change_routing_job(spark, sf001).collect()}
     assert counts["malformed"] == plans.change_decode(spark, sf001).filter("reject_reason is not null").count()
     assert counts["changed_keys"] == plans.dim_changed_keys(spark, sf001).count()
+
+
+def test_query_rows_binds_types_exactly(spark):
+    from shopwire.sources.sql import query_rows
+
+    data = spark.createDataFrame(
+        [("7", "12.5", "2024-05-06 00:01:02", "x"), ("7.0", "12.505", " 2024-05-06 00:01:02", "y"), (" 8", "abc", None, None)],
+        "id string, price string, create_time string, name string",
+    )
+    got = query_rows(
+        spark,
+        "SELECT * FROM {t}",
+        "id bigint, price decimal(12,2), create_time timestamp, name string",
+        t=data,
+    ).collect()
+    assert got[0].id == 7 and str(got[0].price) == "12.50" and got[0].create_time is not None
+    assert got[1].id is None and got[1].price is None and got[1].create_time is None
+    assert got[2].id is None and got[2].price is None
