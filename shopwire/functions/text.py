@@ -36,18 +36,31 @@ def local_datetime(instant: Column, timezone: str) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit(timezone), instant.cast("timestamp_ntz"))
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: times
+# outside have no calendar date here and give NULL instead of an error.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
+
+
 def day_of_millis(ms: Column, timezone: str = "UTC") -> Column:
-    """Calendar date of epoch milliseconds in ``timezone``."""
+    """Calendar date of epoch milliseconds in ``timezone``; NULL out of range."""
+    ok = ms.between(MIN_MS, MAX_MS)
     if timezone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int"))
-    return F.to_date(local_datetime(F.timestamp_millis(ms), timezone))
+        return F.when(ok, F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int")))
+    return F.when(ok, F.to_date(local_datetime(F.timestamp_millis(ms), timezone)))
 
 
 def day_of_seconds(s: Column, timezone: str = "UTC") -> Column:
-    """Calendar date of epoch seconds in ``timezone``."""
+    """Calendar date of epoch seconds in ``timezone``; NULL out of range."""
+    ok = s.between(MIN_MS // 1000, MAX_MS // 1000)
     if timezone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        return F.date_from_unix_date(F.floor(s / 86_400).cast("int"))
-    return F.to_date(local_datetime(F.timestamp_seconds(s), timezone))
+        return F.when(ok, F.date_from_unix_date(F.floor(s / 86_400).cast("int")))
+    return F.when(ok, F.to_date(local_datetime(F.timestamp_seconds(s), timezone)))
+
+
+def seconds_to_timestamp(s: Column) -> Column:
+    """TIMESTAMP of epoch seconds; NULL out of range."""
+    return F.when(s.between(MIN_MS // 1000, MAX_MS // 1000), F.timestamp_seconds(s))
 
 
 def day_of_timestamp(ts: Column, timezone: str = "UTC") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.text import fail_on, not_blank
+from ..functions.text import fail_on, not_blank, seconds_to_timestamp
 
 DECODED_COLUMNS = [
     "partition",
@@ -103,7 +103,7 @@ def envelope_table(messages: DataFrame) -> DataFrame:
         string_field("$.database").alias("database"),
         string_field("$.table").alias("table_name"),
         string_field("$.type").alias("type"),
-        F.timestamp_seconds(ts).alias("commit_ts"),
+        seconds_to_timestamp(ts).alias("commit_ts"),
         J.integer(v, "$.xid").alias("xid"),
         J.boolean(v, "$.commit").alias("committed"),
     )

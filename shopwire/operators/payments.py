@@ -48,6 +48,22 @@ OUTCOME_COLUMNS = [
 ]
 
 
+LONG_MAX = 9_223_372_036_854_775_807
+LONG_MIN = -9_223_372_036_854_775_808
+
+
+def _plus(ts: Column, n) -> Column:
+    """``ts + n`` (``n`` a non-negative int or column) saturating at the 64-bit
+    maximum; exact for comparisons, as every time fits in 64 bits."""
+    n = F.lit(n) if isinstance(n, int) else n
+    return F.when(ts > F.lit(LONG_MAX) - n, F.lit(LONG_MAX)).otherwise(ts + n)
+
+
+def _minus(ts: Column, n: int) -> Column:
+    """``ts - n`` saturating at the 64-bit minimum."""
+    return F.when(ts < F.lit(LONG_MIN + n), F.lit(LONG_MIN)).otherwise(ts - n)
+
+
 def _reject(n_fields_needed: int, fields: Column, numbers: list[Column]) -> Column:
     bad_number = F.lit(False)
     for n in numbers:
@@ -157,7 +173,8 @@ def interval_join(
         F.col("line_no").alias("pay_line_no"),
         F.explode(
             F.sequence(
-                F.floor((F.col("ts") - lower_s) / width), F.floor((F.col("ts") + upper_s) / width)
+                F.floor(_minus(F.col("ts"), lower_s) / width),
+                F.floor(_plus(F.col("ts"), upper_s) / width),
             )
         ).alias("bucket"),
     )
@@ -172,7 +189,9 @@ def interval_join(
     cond = (
         (p["or_id"] == r["r_or_id"])
         & (p["bucket"] == r["r_bucket"])
-        & r["receipt_ts"].between(p["pay_ts"] - lower_s, p["pay_ts"] + upper_s)
+        & r["receipt_ts"].between(
+            _minus(p["pay_ts"], lower_s), _plus(p["pay_ts"], upper_s)
+        )
     )
     return p.join(r, cond, "inner").select(*PAIR_COLUMNS)
 
@@ -333,7 +352,8 @@ def reconcile(
     e = events.withColumn(
         "_link",
         F.coalesce(
-            (F.col("side") != prev_side) & (F.col("ts") <= prev_ts + wait_of(prev_side)),
+            (F.col("side") != prev_side)
+            & (F.col("ts") <= _plus(prev_ts, wait_of(prev_side))),
             F.lit(False),
         ),
     )
@@ -355,7 +375,7 @@ def reconcile(
         even
         & ~F.coalesce(nxt_link, F.lit(False))
         & (nxt_side == F.col("side"))
-        & (nxt_ts <= F.col("ts") + wait_of(F.col("side")))
+        & (nxt_ts <= _plus(F.col("ts"), wait_of(F.col("side"))))
     )
     status = (
         F.when(~even, F.lit("matched"))

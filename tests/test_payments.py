@@ -296,3 +296,15 @@ def test_busy_key_split_changes_nothing(spark, spec):
     whole = {(o.path, o.line_no): o.status for o in ops.reconcile(e, busy_events=None).collect()}
     split = {(o.path, o.line_no): o.status for o in ops.reconcile(e, busy_events=0).collect()}
     assert split == whole == sequential_model(spec)
+
+
+def test_extreme_times_do_not_fail(spark):
+    # Made-up lines at the edges of the 64-bit range.
+    texts = ["1,pay,a,9223372036854775807", "1,pay,b,-9223372036854775808", "1,pay,a,9223372036854775806"]
+    receipts = lines(spark, ["a,wechat,9223372036854775807", "b,alipay,-9223372036854775808"], "r.csv")
+    p = ops.pays(ops.parse_order_lines(lines(spark, texts)))
+    r = ops.accepted_receipts(ops.parse_receipt_lines(receipts))
+    assert ops.interval_join(p, r).count() >= 1
+    out = ops.reconcile(ops.payment_events(p, r)).collect()
+    assert len(out) == 5
+    assert ops.daily_summary(ops.reconcile(ops.payment_events(p, r))).count() >= 1
