@@ -78,7 +78,7 @@ def late_log_arrivals(decoded: DataFrame) -> DataFrame:
     """Per UTC day of ts: messages, how many arrived over 1 s, 1 min, 1 h after
     their event time, and the largest lateness in milliseconds."""
     a = decoded.filter(F.col("reject_reason").isNull() & F.col("ts").isNotNull())
-    late = F.unix_millis(F.col("timestamp")) - F.col("ts")
+    late = F.try_subtract(F.unix_millis(F.col("timestamp")), F.col("ts"))
     a = a.select(day_of_millis(F.col("ts")).alias("day"), late.alias("lateness"))
     return a.groupBy("day").agg(
         F.count(F.lit(1)).alias("messages"),
