@@ -110,3 +110,52 @@ def test_reconcile_stream_equals_batch(spark):
     statuses = {x.status for x in got.collect()}
     assert {"matched", "superseded", "unmatched_pay", "unmatched_receipt"} <= statuses
     assert got.filter(F.col("status") == "matched").count() % 2 == 0
+
+
+def test_visitor_stream_with_compaction_equals_batch(spark):
+    import json as _json
+
+    from shopwire.operators import logs as log_ops
+    from shopwire.sources import topics
+    from shopwire.streaming import logs as stream_logs
+
+    day = 86_400_000
+    jan1 = 1704067200000
+    # Made-up log records of three devices, one arrival file per day.
+    files = [
+        [("a", "1", jan1 + day), ("b", "0", jan1)],
+        [("a", "1", jan1 + 2 * day), ("b", "1", jan1 + day)],
+        [("a", "1", jan1 + day + 5), ("c", "1", jan1)],
+        [("b", "1", jan1 + day + 7), ("c", "1", jan1 + 3 * day)],
+        [("a", "1", jan1)],
+    ]
+    root = tempfile.mkdtemp(prefix="visitor-stream-")
+    src, out, cp = (os.path.join(root, n) for n in ("src", "out", "cp"))
+    os.makedirs(src)
+    all_rows = []
+    offset = 0
+    for k, recs in enumerate(files):
+        rows_k = []
+        for mid, flag, ts in recs:
+            value = _json.dumps({"common": {"mid": mid, "is_new": flag}, "ts": ts})
+            rows_k.append((0, offset, f"2024-01-0{k + 1} 00:00:0{offset % 10}", "ods_base_log", value))
+            offset += 1
+        all_rows += rows_k
+        df = spark.createDataFrame(rows_k, "partition int, offset bigint, t string, topic string, value string")
+        df.select("partition", "offset", F.to_timestamp("t").alias("timestamp"), "topic", "value").coalesce(1).write.parquet(
+            os.path.join(src, f"part-{k}")
+        )
+    for k in range(len(files)):
+        folder = os.path.join(src, f"part-{k}")
+        for f in os.listdir(folder):
+            os.utime(os.path.join(folder, f), (time.time() - 100 + k, time.time() - 100 + k))
+    q = stream_logs.start_new_visitor_repair(
+        spark, topics.file_topic(spark, os.path.join(src, "*")), out, cp, compact_every=2
+    )
+    q.awaitTermination()
+    batch = spark.createDataFrame(all_rows, "partition int, offset bigint, t string, topic string, value string").select(
+        "partition", "offset", F.to_timestamp("t").alias("timestamp"), "topic", "value"
+    )
+    expect = log_ops.repaired_rows(log_ops.repair_new_visitor(log_ops.decode(batch, keep_record=True)))
+    assert rows(stream_logs.repaired_output(spark, out)) == rows(expect)
+    assert os.path.isdir(os.path.join(cp, "first_days_compacted", "upto=4"))
