@@ -331,7 +331,8 @@ def reconcile(
     single task; ``None`` keeps every id whole.  Result
     columns: ``side, path, line_no, or_id, ts, status, partner_path,
     partner_line_no, by_path, by_line_no`` plus ``user_id`` and
-    ``pay_equipment`` of the event, and ``is_last``: no later event of the
+    ``pay_equipment`` of the event, the matched partner's ``partner_ts`` and
+    ``partner_pay_equipment``, and ``is_last``: no later event of the
     transaction in ``events``.
     """
     side_rank = F.when(F.col("side") == "pay", 0).otherwise(1)
@@ -395,6 +396,10 @@ def reconcile(
         status.alias("status"),
         F.when(~even, prv_path).when(pairs_next, nxt_path).alias("partner_path"),
         F.when(~even, prv_line).when(pairs_next, nxt_line).alias("partner_line_no"),
+        F.when(~even, F.lag("ts").over(w)).when(pairs_next, nxt_ts).alias("partner_ts"),
+        F.when(~even, F.lag("pay_equipment").over(w))
+        .when(pairs_next, F.lead("pay_equipment").over(w))
+        .alias("partner_pay_equipment"),
         F.when(F.coalesce(superseded, F.lit(False)), nxt_path).alias("by_path"),
         F.when(F.coalesce(superseded, F.lit(False)), nxt_line).alias("by_line_no"),
         nxt_side.isNull().alias("is_last"),
@@ -405,28 +410,21 @@ def reconcile(
 def matched_pairs(outcomes: DataFrame) -> DataFrame:
     """Matched (pay, receipt) pairs of :func:`reconcile`, each once.
 
-    Both halves of a pair are adjacent events of one ``or_id``; joining the
-    matched pays with matched receipts on the pair identity keeps the work
-    co-partitioned by ``or_id``.
+    The window that matched them already carries the partner's time and
+    equipment, so a pair is the matched pay's row: no join, no shuffle.
     """
-    m = outcomes.filter(F.col("status") == "matched")
-    p = m.filter(F.col("side") == "pay").select(
+    m = outcomes.filter((F.col("status") == "matched") & (F.col("side") == "pay"))
+    return m.select(
         "or_id",
         "user_id",
         F.col("ts").alias("pay_ts"),
+        F.col("partner_pay_equipment").alias("pay_equipment"),
+        F.col("partner_ts").alias("receipt_ts"),
         F.col("path").alias("pay_path"),
         F.col("line_no").alias("pay_line_no"),
         F.col("partner_path").alias("receipt_path"),
         F.col("partner_line_no").alias("receipt_line_no"),
     )
-    r = m.filter(F.col("side") == "receipt").select(
-        "or_id",
-        "pay_equipment",
-        F.col("ts").alias("receipt_ts"),
-        F.col("path").alias("receipt_path"),
-        F.col("line_no").alias("receipt_line_no"),
-    )
-    return p.join(r, ["or_id", "receipt_path", "receipt_line_no"]).select(*PAIR_COLUMNS)
 
 
 def outcome_rows(outcomes: DataFrame) -> DataFrame:
