@@ -310,6 +310,7 @@ def reconcile(
     pay_wait_s: int = PAY_WAIT_S,
     receipt_wait_s: int = RECEIPT_WAIT_S,
     busy_events: int | None = BUSY_KEY_EVENTS,
+    events_bound: int | None = None,
 ) -> DataFrame:
     """One-to-one matching of pays and receipts per transaction.
 
@@ -328,7 +329,9 @@ def reconcile(
 
     A transaction id with more than ``busy_events`` events is first split
     at quiet gaps (see ``_split_busy_keys``) so that it does not sort in a
-    single task; ``None`` keeps every id whole.  Result
+    single task; ``None`` keeps every id whole.  ``events_bound``, an upper
+    bound on the number of events, skips the split when no id can exceed
+    ``busy_events``.  Result
     columns: ``side, path, line_no, or_id, ts, status, partner_path,
     partner_line_no, by_path, by_line_no`` plus ``user_id`` and
     ``pay_equipment`` of the event, the matched partner's ``partner_ts`` and
@@ -336,7 +339,8 @@ def reconcile(
     transaction in ``events``.
     """
     side_rank = F.when(F.col("side") == "pay", 0).otherwise(1)
-    if busy_events is not None:
+    can_be_busy = busy_events is not None and (events_bound is None or events_bound > busy_events)
+    if can_be_busy:
         events = _split_busy_keys(events, max(pay_wait_s, receipt_wait_s), busy_events)
     else:
         events = events.withColumn("_grp", F.lit(0))

@@ -48,7 +48,9 @@ def payment_outer_interval_join(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     p, r = _events(spark, tables_dir)
-    return ops.reconcile(ops.payment_events(p, r))
+    # Every event is one line, so the line counts bound the events per id.
+    bound = tables.order_log(spark, tables_dir).count() + tables.receipt_log(spark, tables_dir).count()
+    return ops.reconcile(ops.payment_events(p, r), events_bound=bound)
 
 
 def reconcile_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
