@@ -111,6 +111,7 @@ def test_dimension_upsert(spark):
 
 
 def rule_msg(op, before=None, after=None):
+    """A made-up rule changefeed message for the tests."""
     def rule(st, ot, cols="id"):
         return {"source_table": st, "operate_type": ot, "sink_type": "kafka", "sink_table": "t_" + st,
                 "sink_columns": cols, "sink_pk": "id", "sink_extend": None}
