@@ -370,9 +370,8 @@ def change_routing_job(
 
 def written_change_counts(spark: SparkSession, out: str) -> DataFrame:
     """``output, rows`` for the outputs of :func:`change_routing_job` under ``out``."""
-    facts = spark.read.schema("partition int, offset bigint, value string, topic string").json(
-        f"{out}/facts"
-    )
+    # One JSON message per line: count lines, the topic comes from the folder.
+    facts = spark.read.format("text").load(f"{out}/facts")
     fact_counts = facts.groupBy(F.col("topic").alias("output")).agg(F.count(F.lit(1)).alias("rows"))
     dims = spark.read.parquet(f"{out}/dimensions")
     dim_keys = dims.select("dim_table", "key").distinct()
