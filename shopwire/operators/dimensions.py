@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from . import rules as R
 
 DIM_COLUMNS = ["dim_table", "key", "column", "value"]
@@ -66,13 +67,13 @@ def dimension_cells(cells: DataFrame, tables: DataFrame) -> DataFrame:
     ``cells`` are kept cells of routed changes (``routing.kept_cells``);
     ``tables`` is :func:`provision`.  The key is the text of the change's key
     cell; changes without it are ignored; only columns of the created table
-    are written.  An empty string writes NULL.  The table list is tiny; the
-    join is left to adaptive execution, which broadcasts it once its real
-    size is known.
+    are written.  An empty string writes NULL.  The column list comes from
+    the rules and has few distinct keys, so it is broadcast after a size
+    check: a shuffle join on it would send a whole table to one task.
     """
     d = cells.filter((F.col("route") == "dimension") & F.col("key").isNotNull())
     keyed = d.withColumn("_arrival", F.struct("timestamp", "partition", "offset"))
-    cols = tables.select(F.col("dim_table").alias("sink_table"), "column")
+    cols = broadcast_if_small(tables.select(F.col("dim_table").alias("sink_table"), "column"))
     written = keyed.join(cols, ["sink_table", "column"])
     return written.select(
         F.col("sink_table").alias("dim_table"),
@@ -109,7 +110,9 @@ def upsert(writes: DataFrame, tables: DataFrame, on_delete: str = "upsert") -> D
         F.max(F.struct(F.col("_arrival").alias("a"), F.col("value").alias("v"))).alias("_m")
     )
     keys = last.select("dim_table", "key").distinct()
-    cols = tables.select("dim_table", "column")
+    # Few distinct tables: broadcast the column list (size-checked) so keys
+    # are expanded in place rather than shuffled by table.
+    cols = broadcast_if_small(tables.select("dim_table", "column"))
     grid = keys.join(cols, "dim_table")
     return grid.join(last, ["dim_table", "key", "column"], "left").select(
         "dim_table", "key", "column", F.col("_m.v").alias("value")
