@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the payment queries, over tables
+"""DuckDB SQL stating what the payment queries return, over tables
 registered as views under their names.  Tests compare the Spark queries
 with these statements."""
 

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the Parquet tables of a folder."""
+"""Run DuckDB SQL over the Parquet tables of a folder."""
 
 import os
 

@@ -193,7 +193,7 @@ def test_matched_pairs_once(spark):
         ("payment_outer_interval_join", payments_sql.PAYMENT_OUTER_INTERVAL_JOIN_SQL),
     ],
 )
-def test_queries_match_reference_sql(spark, sf001, name, sql):
+def test_queries_match_duckdb_sql(spark, sf001, name, sql):
     assert rows(getattr(plans, name)(spark, sf001)) == query(sf001, sql)
 
 
