@@ -155,6 +155,7 @@ def interval_join(
     receipt_events: DataFrame,
     lower_s: int = LOWER_BOUND_S,
     upper_s: int = UPPER_BOUND_S,
+    keep: list[str] | tuple = (),
 ) -> DataFrame:
     """Every (pay, receipt) of one transaction with
     ``pay_ts - lower_s <= receipt_ts <= pay_ts + upper_s``.
@@ -162,15 +163,18 @@ def interval_join(
     The equi-key is the transaction plus a time bucket: each receipt falls in
     one bucket and each pay is listed under the (at most two) buckets its
     window touches, so a busy transaction id is split by time and no pair is
-    found twice.
+    found twice.  ``keep`` names extra columns of either side to carry along.
     """
     width = max(BUCKET_S, lower_s + upper_s)
+    pay_keep = [c for c in keep if c in pay_events.columns]
+    receipt_keep = [c for c in keep if c in receipt_events.columns]
     p = pay_events.select(
         F.col("or_id"),
         F.col("user_id"),
         F.col("ts").alias("pay_ts"),
         F.col("path").alias("pay_path"),
         F.col("line_no").alias("pay_line_no"),
+        *pay_keep,
         F.explode(
             F.sequence(
                 F.floor(_minus(F.col("ts"), lower_s) / width),
@@ -184,6 +188,7 @@ def interval_join(
         F.col("ts").alias("receipt_ts"),
         F.col("path").alias("receipt_path"),
         F.col("line_no").alias("receipt_line_no"),
+        *receipt_keep,
         F.floor(F.col("ts") / width).alias("r_bucket"),
     )
     cond = (
@@ -193,7 +198,7 @@ def interval_join(
             _minus(p["pay_ts"], lower_s), _plus(p["pay_ts"], upper_s)
         )
     )
-    return p.join(r, cond, "inner").select(*PAIR_COLUMNS)
+    return p.join(r, cond, "inner").select(*PAIR_COLUMNS, *pay_keep, *receipt_keep)
 
 
 def outer_interval_join(

@@ -145,10 +145,12 @@ class _Step:
         self.events.unpersist()
 
 
-def _sides(events: DataFrame):
-    p = events.filter(F.col("side") == "pay").select("path", "line_no", "user_id", "or_id", "ts")
+def _sides(events: DataFrame, extra=()):
+    p = events.filter(F.col("side") == "pay").select(
+        "path", "line_no", "user_id", "or_id", "ts", *extra
+    )
     r = events.filter(F.col("side") == "receipt").select(
-        "path", "line_no", "or_id", "pay_equipment", "ts"
+        "path", "line_no", "or_id", "pay_equipment", "ts", *extra
     )
     return p, r
 
@@ -191,10 +193,16 @@ def start_interval_join(
 
     def process(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
         s = _Step(spark, batch, batch_id, state, disorder_s)
-        new_p, new_r = _sides(s.on_time)
-        old_p, old_r = _sides(s.pending)
-        pairs = ops.interval_join(new_p, old_r.unionByName(new_r)).unionByName(
-            ops.interval_join(old_p, new_r)
+        # One join over pending and new events; a pair of two pending events
+        # was emitted by an earlier batch.
+        both = s.pending.withColumn("_new", F.lit(False)).unionByName(
+            s.on_time.withColumn("_new", F.lit(True))
+        )
+        p, r = _sides(both, extra=["_new"])
+        p = p.withColumnRenamed("_new", "_pay_new")
+        r = r.withColumnRenamed("_new", "_receipt_new")
+        pairs = ops.interval_join(p, r, keep=["_pay_new", "_receipt_new"]).filter(
+            F.col("_pay_new") | F.col("_receipt_new")
         )
         keep = s.pending.unionByName(s.on_time)
         open_until = F.col("ts") + F.when(F.col("side") == "pay", upper).otherwise(lower)
