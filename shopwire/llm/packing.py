@@ -35,7 +35,7 @@ CAPACITY = 4096
 END_TOKEN = 1
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Token ids of this many different chunks of text are remembered per worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 STOPS = (".", ",")
 
 
@@ -64,29 +64,34 @@ def _encoder(tokenizer_json: str):
     known: dict[str, bytes] = {}
 
     def letters(chunk: str) -> bool:
-        return chunk.isalpha() and (chunk.isascii() or chunk.lower().isalpha())
+        """Whether a chunk is one word, whose ids are those of its lower case."""
+        return chunk.isalpha() and (chunk.isascii() or chunk.lower().isalpha() and "Σ" not in chunk)
 
     def learn(chunks: set[str]) -> None:
         stopped = {c for c in chunks if c[-1:] in STOPS and letters(c[:-1])}
-        words = list(({c for c in chunks if letters(c)} | {c[:-1] for c in stopped}) - known.keys())
+        alone = {c for c in chunks if letters(c)}
+        words = list({c.lower() for c in alone}.union(c[:-1].lower() for c in stopped) - known.keys())
         for i in range(0, len(words), 10_000):
             part = words[i : i + 10_000]
             ids = np.frombuffer(plain([" ".join(part)])[0], "<u4")
-            ends = np.flatnonzero(ends_word[ids]) + 1
-            found = [x.tobytes() for x in np.split(ids, ends[:-1])]
+            ends = [0, *(np.flatnonzero(ends_word[ids]) + 1).tolist()]
+            raw = ids.tobytes()
+            found = [raw[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
             known.update(zip(part, found if len(found) == len(part) else plain(part), strict=True))
-        rest = [*STOPS, *(c for c in chunks - stopped if c not in known)]
+        rest = [*STOPS, *(chunks - stopped - alone)]
         known.update(zip(rest, plain(rest), strict=True))
-        known.update((c, known[c[:-1]] + known[c[-1]]) for c in stopped)
+        known.update([(c, known[c.lower()]) for c in alone])
+        known.update([(c, known[c[:-1].lower()] + known[c[-1]]) for c in stopped])
 
     def encode(texts: list[str]) -> Iterator[bytes]:
         for i in range(0, len(texts), 256):
             parts = [t.replace("\n", " ").split(" ") for t in texts[i : i + 256]]
-            every = set().union(*parts)
-            if not every <= known.keys():
+            new = set().union(*parts) - known.keys()
+            if new:
                 if len(known) > REMEMBERED:
                     known.clear()
-                learn(every - known.keys())
+                    new = set().union(*parts)
+                learn(new)
             for chunks in parts:
                 yield b"".join(map(known.__getitem__, chunks))
 
