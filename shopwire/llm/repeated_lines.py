@@ -31,9 +31,15 @@ BUCKET_BITS = 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, hashes): hashes of each line's runs of five words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
-    words = F.split(F.trim(F.regexp_replace(F.lower("_line"), SPACES, " ")), " ")
+    """(doc_id, line_no, hashes): hashes of each line's runs of five words.
+
+    A column ``only`` names the lines to read; without it all are read.
+    """
+    only = "only" in docs.columns
+    lines = docs.select("doc_id", *["only"] * only, F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
+    if only:
+        lines = lines.filter(F.array_contains("only", F.col("line_no")))
+    words = F.array_remove(F.split(F.lower("_line"), SPACES), "")
     lines = lines.select("doc_id", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("_h"))
     starts = F.sequence(F.lit(0), F.size("_h") - TOKEN_WORDS)
     hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get("_h", i + k) for k in range(TOKEN_WORDS))))
@@ -77,10 +83,10 @@ def _possible(pairs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (line, first) whose whole token sets match."""
     pairs = stored(pairs.select("line", F.struct("first.doc_id", "first.line_no").alias("first")).distinct(), "lines-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("line", "first")).alias("line")).distinct(), "lines-wanted")
-    texts = docs.select("doc_id", "text").join(stored(wanted.select("line.doc_id").distinct(), "lines-documents"), "doc_id")
-    sets = _lines(texts).select(F.struct("doc_id", "line_no").alias("line"), F.array_distinct("hashes").alias("set")).join(wanted, "line", "left_semi")
-    sets = stored(sets, "lines-sets")
+    line = pairs.select(F.explode(F.array("line", "first")).alias("line")).select("line.*")
+    wanted = stored(line.groupBy("doc_id").agg(F.collect_set("line_no").alias("only")), "lines-wanted")
+    sets = _lines(docs.select("doc_id", "text").join(wanted, "doc_id"))
+    sets = stored(sets.select(F.struct("doc_id", "line_no").alias("line"), F.array_distinct("hashes").alias("set")), "lines-sets")
     both = pairs.join(sets, "line").join(sets.select(F.col("line").alias("first"), F.col("set").alias("other")), "first")
     shared = F.size(F.array_intersect("set", "other"))
     return both.filter(shared >= _least_overlap(F.size("set"), F.size("other"))).select("line").distinct()
