@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwire.llm import mixing, near_duplicates, packing, quality_classifier, repeated_lines
+from shopwire.llm import mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, sharding
 from shopwire.sources.tables import read_table
 
 
@@ -43,3 +43,17 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as tokens in sequences of 4096: one row per piece with its place."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def documents_passing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's statistics and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    trees = quality_rules.fit_on_labels(docs, read_table(spark, tables_dir, "labels"))
+    return quality_rules.apply_rules(docs, trees)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes."""
+    found = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=8)
+    law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", none)
