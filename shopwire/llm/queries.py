@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwire.llm import mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, sharding
+from shopwire.llm import mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
 from shopwire.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=8)
     law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", none)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 200 bytes are removed."""
+    return repeated_passages.passage_report(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
