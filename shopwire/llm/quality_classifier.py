@@ -36,6 +36,7 @@ BEGINNINGS = (3, 4, 5, 6, 8)
 # Levels of text statistics; their features come first and are never shrunk to zero.
 LEVELS = (0.02, 0.06, 0.15, 0.3, 0.5, 0.7, 0.85)
 STATISTICS = 64
+TELLING = 3.0
 # Words whose features are remembered per worker.
 REMEMBERED = 1_000_000
 
@@ -110,12 +111,22 @@ def fit_documents(docs: DataFrame, marks: DataFrame, sample: int = 8000, passes:
     return train(rows["features"].tolist(), rows["unfit"].to_numpy(np.float64), passes)
 
 
-def train(features: list[np.ndarray], unfit: np.ndarray, passes: int = 20, rate: float = 0.5, sparsity: float = 1e-3) -> DocumentModel:
-    """Sparse logistic regression by adaptive gradient steps that shrink small weights to zero."""
+def train(features: list[np.ndarray], unfit: np.ndarray, passes: int = 20, rate: float = 0.5, sparsity: float = 3e-4) -> DocumentModel:
+    """Sparse logistic regression by adaptive gradient steps that shrink small weights to zero.
+
+    Word beginnings whose documents are unfit about as often as all are, within
+    ``TELLING`` standard deviations, are left out before.
+    """
     weights, seen = np.zeros(FEATURES), np.full(FEATURES, 1e-4)
     if not 0 < unfit.sum() < len(unfit):
         return DocumentModel(weights.astype(np.float32), 0.0, 0.0)
     share = unfit.mean()
+    every, owner = np.concatenate(features), np.repeat(unfit, [len(f) for f in features])
+    times = np.bincount(every, minlength=FEATURES)
+    chance = np.sqrt(np.maximum(times, 1) * share * (1 - share))
+    telling = np.abs(np.bincount(every, owner, FEATURES) - times * share) > TELLING * chance
+    telling[:STATISTICS] = True
+    features = [f[telling[f]] for f in features]
     log_odds = bias = float(np.log(share / (1 - share)))
     random = np.random.default_rng(7)
     for _ in range(passes):
