@@ -7,24 +7,27 @@ the smaller of the two, undefined (nothing late) while an input has had no
 events.  An event at or below the watermark in force when its batch starts
 is late: it is listed and dropped.
 
-Each micro-batch is one Spark job that writes a single table, partitioned by
+Each micro-batch is one Spark query that writes a single table, partitioned by
 ``kind`` (and outcome ``status``): its outputs (``pair`` or ``outcome``, ``late``, ``reject``) and
-the state the next batch needs (``max`` per side, ``pending`` events that
-may still pair with future ones).  A batch reads only the previous batch's
-state, and a retried batch overwrites its own folder, so every pair and
-outcome is emitted once, also across retries and restarts.
+the state the next batch needs (``max`` per side before the batch, ``pending``
+events that may still pair with future ones).  The greatest times are observed
+while a batch is written and kept in memory; after a restart they are read from
+the last batch.  A batch reads only the previous batch's state, and a retried
+batch overwrites its own folder, so every pair and outcome is emitted once, also
+across retries and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import payments as ops
 from . import batches as B
 
 DISORDER_S = 1
+# The batch that holds what the end of input decides.
+FINAL_BATCH = 2**31 - 1
 
 RECORD_FIELDS = [
     ("side", "string"),
@@ -89,60 +92,64 @@ def _parse(batch: DataFrame):
     return events, rejects
 
 
-def _watermark(maxes: list, disorder_s: int):
-    """The query watermark (epoch seconds) from per-side maxima (at most one
-    row per side), or None until both sides have had events."""
-    values = {r["side"]: r["max_ts"] for r in maxes if r["max_ts"] is not None}
-    if len(values) < 2:
+def _watermark(maxima: dict, disorder_s: int):
+    """The query watermark (epoch seconds) from each side's greatest time, or
+    None until both sides have had events."""
+    if len(maxima) < 2:
         return None
-    return min(values.values()) - disorder_s
+    return min(maxima.values()) - disorder_s
 
 
-def _wm_lit(wm):
-    return F.lit(wm).cast("bigint")
+def _after(column: str, bound: int):
+    """``column > bound``; a bound below 64 bits holds for every time."""
+    return F.col(column) > F.lit(bound).cast("bigint") if bound >= -(2**63) else F.lit(True)
 
 
-class _Step:
-    """The pieces shared by both payment streams for one micro-batch.
+class _Maxima:
+    """The greatest event time of each side before the batch that comes next."""
 
-    The per-side maxima are two rows of state, so the watermarks are read to
-    the driver as plain numbers and enter the batch's plan as literals.
-    """
+    def __init__(self) -> None:
+        self.next_batch = None
+        self.values: dict[str, int] = {}
 
-    def __init__(self, spark: SparkSession, batch: DataFrame, batch_id: int, state: str, disorder_s: int):
-        prev = spark.read.schema(STORED_SCHEMA + ", kind string, status string").parquet(
-            B.batch_path(state, batch_id - 1)
-        )
-        prev_max = prev.filter(F.col("kind") == "max").select("side", "max_ts").collect()
-        self.pending = prev.filter(F.col("kind") == "pending").select(*EVENT_COLUMNS)
-        self.events, self.rejects = _parse(batch)
-        self.events = self.events.persist(StorageLevel.MEMORY_AND_DISK)
-        seen = self.events.groupBy("side").agg(F.max("ts").alias("max_ts"))
-        merged = {r["side"]: r["max_ts"] for r in prev_max if r["max_ts"] is not None}
-        for r in seen.collect():
-            if r["max_ts"] is not None:
-                merged[r["side"]] = max(merged.get(r["side"], r["max_ts"]), r["max_ts"])
-        self.max = [{"side": k, "max_ts": v} for k, v in sorted(merged.items())]
-        self.max_df = spark.createDataFrame(
-            [(r["side"], r["max_ts"]) for r in self.max], "side string, max_ts bigint"
-        )
-        wm = _watermark(prev_max, disorder_s)
-        self.wm_next = _watermark(self.max, disorder_s)
-        late_cond = F.lit(False) if wm is None else F.col("ts") <= _wm_lit(wm)
-        self.on_time = self.events.filter(~late_cond).select(*EVENT_COLUMNS)
-        self.late = self.events.filter(late_cond).select(
-            "side", "path", "line_no", "ts", _wm_lit(wm).alias("watermark")
-        )
+    def before(self, spark: SparkSession, state: str, batch_id: int) -> dict[str, int]:
+        if self.next_batch != batch_id:
+            last = _stored_batch(spark, state, batch_id - 1)
+            seen = last.groupBy("side").agg(F.max(F.coalesce("max_ts", "ts")).alias("max_ts"))
+            self.values = {r["side"]: r["max_ts"] for r in seen.collect() if r["side"] and r["max_ts"] is not None}
+        return self.values
+
+    def observe(self, records: DataFrame) -> tuple[DataFrame, Observation]:
+        seen = Observation()
+        event = F.col("kind").isin("pending", "late")
+        sides = [F.max(F.when(event & (F.col("side") == s), F.col("ts"))).alias(s) for s in ("pay", "receipt")]
+        return records.observe(seen, *sides), seen
+
+    def advance(self, batch_id: int, seen: Observation) -> None:
+        new = {k: v for k, v in seen.get.items() if v is not None}
+        self.values = self.values | {k: max(v, self.values.get(k, v)) for k, v in new.items()}
+        self.next_batch = batch_id + 1
 
-    def common_records(self) -> DataFrame:
-        return (
-            _records(self.late, "late")
-            .unionByName(_records(self.rejects, "reject"))
-            .unionByName(_records(self.max_df, "max"))
-        )
 
-    def release(self) -> None:
-        self.events.unpersist()
+def _stored_batch(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA + ", kind string, status string").parquet(B.batch_path(state, batch_id))
+
+
+class _Step:
+    """The pieces shared by both payment streams for one micro-batch."""
+
+    def __init__(self, spark: SparkSession, batch: DataFrame, batch_id: int, state: str, maxima: dict, disorder_s: int):
+        self.pending = _stored_batch(spark, state, batch_id - 1).filter(F.col("kind") == "pending").select(*EVENT_COLUMNS)
+        events, self.rejects = _parse(batch)
+        self.max_df = spark.createDataFrame(sorted(maxima.items()), "side string, max_ts bigint")
+        self.watermark = wm = _watermark(maxima, disorder_s)
+        on_time = F.lit(True) if wm is None else _after("ts", wm)
+        self.on_time = events.filter(on_time).select(*EVENT_COLUMNS)
+        self.late = events.filter(~on_time).select("side", "path", "line_no", "ts", F.lit(wm).cast("bigint").alias("watermark"))
+
+    def common_records(self) -> DataFrame:
+        records = _records(self.rejects, "reject").unionByName(_records(self.max_df, "max"))
+        return records if self.watermark is None else records.unionByName(_records(self.late, "late"))
 
 
 def _sides(events: DataFrame, extra=()):
@@ -161,12 +168,16 @@ def _start(spark: SparkSession, lines: DataFrame, checkpoint: str, process, avai
     empty = spark.createDataFrame([("none",)], "kind string")
     B.write_batch(_records(empty.drop("kind"), "none"), state, -1, partition_by=PARTITIONS)
 
+    maxima = _Maxima()
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        before = maxima.before(spark, state, batch_id)
+        batch = batch.persist()
         try:
-            records, step = process(batch, batch_id, state)
-            B.write_batch(records, state, batch_id, partition_by=PARTITIONS)
-            step.release()
+            records, seen = maxima.observe(process(batch, batch_id, state, before))
+            # Small batches end up in one task and few files, large ones are split evenly.
+            B.write_batch(records.hint("rebalance"), state, batch_id, partition_by=PARTITIONS)
+            maxima.advance(batch_id, seen)
         finally:
             batch.unpersist()
 
@@ -191,8 +202,12 @@ def start_interval_join(
     """
     lower, upper = ops.LOWER_BOUND_S, ops.UPPER_BOUND_S
 
-    def process(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-        s = _Step(spark, batch, batch_id, state, disorder_s)
+    def process(batch: DataFrame, batch_id: int, state: str, maxima: dict) -> DataFrame:
+        s = _Step(spark, batch, batch_id, state, maxima, disorder_s)
+        # Pending events that no event above the watermark can pair with go.
+        if s.watermark is not None:
+            pay_open, receipt_open = _after("ts", s.watermark - upper), _after("ts", s.watermark - lower)
+            s.pending = s.pending.filter(F.when(F.col("side") == "pay", pay_open).otherwise(receipt_open))
         # One join over pending and new events; a pair of two pending events
         # was emitted by an earlier batch.
         both = s.pending.withColumn("_new", F.lit(False)).unionByName(
@@ -204,14 +219,11 @@ def start_interval_join(
         pairs = ops.interval_join(p, r, keep=["_pay_new", "_receipt_new"]).filter(
             F.col("_pay_new") | F.col("_receipt_new")
         )
-        keep = s.pending.unionByName(s.on_time)
-        open_until = F.col("ts") + F.when(F.col("side") == "pay", upper).otherwise(lower)
-        still = keep if s.wm_next is None else keep.filter(open_until > _wm_lit(s.wm_next))
         return (
             s.common_records()
             .unionByName(_records(pairs, "pair"))
-            .unionByName(_records(still, "pending"))
-        ), s
+            .unionByName(_records(s.pending.unionByName(s.on_time), "pending"))
+        )
 
     return _start(spark, lines, checkpoint, process, available_now)
 
@@ -232,15 +244,12 @@ def _decide(events: DataFrame, horizon):
         return ops.reconcile(events, busy_events=None), None
     if horizon is None:
         return events.limit(0), events
-    wm = _wm_lit(horizon)
-    ready = events.filter(F.col("ts") <= wm)
-    later = events.filter(F.col("ts") > wm)
-    out = ops.reconcile(ready, busy_events=None)
-    wait = F.when(F.col("side") == "pay", ops.PAY_WAIT_S).otherwise(ops.RECEIPT_WAIT_S)
-    out = out.withColumn(
-        "_open",
-        F.col("is_last") & F.col("status").startswith("unmatched") & (F.col("ts") + wait > wm),
+    later = events.filter(_after("ts", horizon))
+    out = ops.reconcile(events.filter(~_after("ts", horizon)), busy_events=None)
+    waiting = F.when(F.col("side") == "pay", _after("ts", horizon - ops.PAY_WAIT_S)).otherwise(
+        _after("ts", horizon - ops.RECEIPT_WAIT_S)
     )
+    out = out.withColumn("_open", F.col("is_last") & F.col("status").startswith("unmatched") & waiting)
     decided = out.filter(~F.col("_open")).drop("_open")
     held = out.filter(F.col("_open")).select(*EVENT_COLUMNS)
     return decided, held.unionByName(later)
@@ -260,14 +269,12 @@ def start_reconcile(
     :func:`finish_reconcile` after the last input to decide them.
     """
 
-    def process(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-        s = _Step(spark, batch, batch_id, state, disorder_s)
-        decided, held = _decide(s.pending.unionByName(s.on_time), s.wm_next)
-        return (
-            s.common_records()
-            .unionByName(_records(decided, "outcome"))
-            .unionByName(_records(held, "pending"))
-        ), s
+    def process(batch: DataFrame, batch_id: int, state: str, maxima: dict) -> DataFrame:
+        s = _Step(spark, batch, batch_id, state, maxima, disorder_s)
+        # New events lie above the watermark, so only waiting ones can be decided.
+        decided, held = _decide(s.pending, s.watermark)
+        records = s.common_records().unionByName(_records(held.unionByName(s.on_time), "pending"))
+        return records if s.watermark is None else records.unionByName(_records(decided, "outcome"))
 
     return _start(spark, lines, checkpoint, process, available_now)
 
@@ -275,18 +282,17 @@ def start_reconcile(
 def finish_reconcile(spark: SparkSession, checkpoint: str) -> None:
     """Decide every event still pending after the last input (end of input).
 
-    Writes them as one more batch numbered after the last one; running it
-    again rewrites the same batch.
+    The outcomes are one more batch, numbered after all that a stream can have.
+    Running this again, also after more input, writes that batch anew from the
+    events that are pending then.
     """
     state = f"{checkpoint}/batches"
     every = spark.read.schema(STORED_SCHEMA + ", batch_id int, kind string, status string").parquet(state)
-    last = every.filter(F.col("kind") != "final").agg(F.max(B.BATCH_COLUMN)).first()[0]
-    final_id = (last if last is not None else -1) + 1
-    prev = every.filter((F.col(B.BATCH_COLUMN) == final_id - 1) & (F.col("kind") == "pending"))
-    decided, _ = _decide(prev.select(*EVENT_COLUMNS), "end")
-    maxes = every.filter((F.col(B.BATCH_COLUMN) == final_id - 1) & (F.col("kind") == "max"))
-    records = _records(decided, "outcome").unionByName(_records(maxes.select("side", "max_ts"), "max"))
-    B.write_batch(records, state, final_id, partition_by=PARTITIONS)
+    last = every.filter(F.col(B.BATCH_COLUMN) < FINAL_BATCH).agg(F.max(B.BATCH_COLUMN)).first()[0]
+    pending = _stored_batch(spark, state, last).filter(F.col("kind") == "pending")
+    decided, _ = _decide(pending.select(*EVENT_COLUMNS), "end")
+    marker = _records(spark.createDataFrame([("end",)], "reason string"), "end")
+    B.write_batch(_records(decided, "outcome").unionByName(marker), state, FINAL_BATCH, partition_by=PARTITIONS)
 
 
 def read_records(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame:
