@@ -108,7 +108,7 @@ def fit_documents(docs: DataFrame, marks: DataFrame, sample: int = 8000, passes:
 
     known = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(read, "doc_id long, unfit boolean, features array<int>")
     rows = known.toPandas().sort_values("doc_id", kind="stable")
-    return train(rows["features"].tolist(), rows["unfit"].to_numpy(np.float64), passes)
+    return train([np.asarray(f, np.int32) for f in rows["features"]], rows["unfit"].to_numpy(np.float64), passes)
 
 
 def train(features: list[np.ndarray], unfit: np.ndarray, passes: int = 20, rate: float = 0.5, sparsity: float = 3e-4) -> DocumentModel:
