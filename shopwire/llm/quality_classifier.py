@@ -103,12 +103,13 @@ def fit_documents(docs: DataFrame, marks: DataFrame, sample: int = 8000, passes:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of_word = _Remembered(word_features)
         for batch in batches:
-            rows = [np.array([*{i for f in words for i in f}, *stats], np.int32) for words, stats in _features(batch["text"], of_word)]
+            rows = [np.array([*(i for f in words for i in f), *stats], np.int32).tobytes() for words, stats in _features(batch["text"], of_word)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "unfit": batch["unfit"], "features": rows})
 
-    known = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(read, "doc_id long, unfit boolean, features array<int>")
+    known = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(read, "doc_id long, unfit boolean, features binary")
     rows = known.toPandas().sort_values("doc_id", kind="stable")
-    return train([np.asarray(f, np.int32) for f in rows["features"]], rows["unfit"].to_numpy(np.float64), passes)
+    features = [np.frombuffer(f, np.int32) for f in rows.pop("features")]
+    return train(features, rows["unfit"].to_numpy(np.float64), passes)
 
 
 def train(features: list[np.ndarray], unfit: np.ndarray, passes: int = 20, rate: float = 0.5, sparsity: float = 3e-4) -> DocumentModel:
