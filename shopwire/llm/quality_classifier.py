@@ -8,7 +8,7 @@ towards the whole corpus, by strengths estimated from how much the rates of
 sites really differ (empirical Bayes).  Both are added as log-odds.
 
 The classifier is a sparse logistic model.  Its features are word beginnings,
-each counted once per different word, and ranges of a few text statistics.
+each counted once per document, and ranges of a few text statistics.
 
 Defined cases: a null text counts as empty, and no words give no evidence; null
 sites and sections are sites and sections of their own; without labels of both
@@ -103,7 +103,7 @@ def fit_documents(docs: DataFrame, marks: DataFrame, sample: int = 8000, passes:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of_word = _Remembered(word_features)
         for batch in batches:
-            rows = [np.array([*(i for f in words for i in f), *stats], np.int32).tobytes() for words, stats in _features(batch["text"], of_word)]
+            rows = [np.array([*{i for f in words for i in f}, *stats], np.int32).tobytes() for words, stats in _features(batch["text"], of_word)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "unfit": batch["unfit"], "features": rows})
 
     known = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(read, "doc_id long, unfit boolean, features binary")
@@ -158,9 +158,9 @@ def with_evidence(docs: DataFrame, model: DocumentModel) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = shared.value
         weights = found.weights
-        of_word = _Remembered(lambda w: float(weights[list(word_features(w))].sum()))
+        of_word = _Remembered(lambda w: tuple(i for i in word_features(w) if weights[i]))
         for batch in batches:
-            scores = [sum(words) + float(weights[stats].sum()) + found.bias - found.log_odds if stats else 0.0 for words, stats in _features(batch["text"], of_word)]
+            scores = [float(weights[[*set().union(*words), *stats]].sum()) + found.bias - found.log_odds if words else 0.0 for words, stats in _features(batch["text"], of_word)]
             yield batch.assign(evidence=np.array(scores, np.float64))
 
     return docs.mapInPandas(score, f"{fields}, evidence double")
