@@ -179,7 +179,8 @@ def site_rates(docs: DataFrame, marks: DataFrame, site: str = "source", section:
     sections = stored(sections, "quality-sections")
     sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("bad").alias("site_bad"))
     total = sites.agg(F.sum("site_n").alias("n"), F.sum("site_bad").alias("bad"), F.count("*").alias("sites")).first()
-    overall = ((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 1)
+    # One document in twenty is expected to be unfit before any label is seen.
+    overall = ((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 10)
     # Moments: what sites' rates vary beyond chance, and the strength that implies.
     spread = sites.filter("site_n > 0").agg(
         F.sum(F.col("site_n") * (F.col("site_bad") / F.col("site_n") - F.lit(overall)) ** 2).alias("seen"), F.count("*").alias("sites")
