@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwire.llm import mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
+from shopwire.llm import fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
 from shopwire.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are removed."""
     return repeated_passages.passage_report(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they find the texts."""
+    return fingerprints.fingerprint_report(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))

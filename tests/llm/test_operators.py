@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shopwire.llm import chat, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
+from shopwire.llm import chat, fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, target string"
 
@@ -204,3 +204,25 @@ def test_tree_scores_respect_directions():
         rows = np.repeat(x[:50], 20, axis=0)
         rows[:, feature] = np.tile(np.linspace(0, 1, 20), 50)
         assert (np.diff(trees.score(rows).reshape(50, 20), axis=1) <= 1e-9).all()
+
+
+def test_fingerprints_recover_all_differences(spark, odd, empty):
+    rows = sorted(((i, t or "") for i, t in odd.select("doc_id", "text").collect()), reverse=True)
+    cut = lambda t: set(re.split(r"(?<=[.!?\n])(?![.!?\n]|\Z)", t))
+    like = lambda a, b: 1 - len(cut(a) ^ cut(b)) / (len(cut(a)) + len(cut(b)))
+    expect = []
+    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        third = len(text) // 3
+        edited = text[: len(text) - third] + after[:third]
+        expect.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest(), pytest.approx(like(text, edited)), pytest.approx(like(text, after))))
+    got = sorted(fingerprints.fingerprint_report(odd).collect(), key=lambda r: -r["doc_id"])
+    assert sorted([(r[0], r[1], r[2], r[5], r[6]) for r in got], key=lambda r: r[:3]) == sorted(expect, key=lambda r: r[:3])
+    assert len({r["fingerprint"] for r in got if r["doc_id"] in (5, 6)}) == 1
+    assert fingerprints.fingerprint_report(empty).count() == 0
+
+
+def test_hidden_digests_are_found_by_larger_sketches(spark):
+    pairs = [(i, list(range(i * 7 + 1)), list(range(i * 3, i * 9 + 2))) for i in range(60)]
+    frame = spark.createDataFrame(pairs, "pair long, ours array<long>, theirs array<long>")
+    got = dict(fingerprints.all_differences(frame).collect())
+    assert got == {i: len(set(a) ^ set(b)) for i, a, b in pairs if a != b}
