@@ -147,6 +147,9 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
         "digests",
         "edited_digests",
         "next_digests",
+        F.size("digests").alias("size"),
+        F.size("edited_digests").alias("edited_size"),
+        F.size("next_digests").alias("next_size"),
     )
     rows = stored(rows, "fingerprints")
     versions = F.array(*(F.struct(F.lit(i).alias("other"), F.col(c).alias("theirs")) for i, c in enumerate(("edited_digests", "next_digests"))))
@@ -155,13 +158,13 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     found = all_differences(pairs).groupBy(F.floor(F.col("pair") / 2).alias("row")).agg(
         *(F.sum(F.when(F.col("pair") % 2 == i, F.col("differing"))).alias(name) for i, name in enumerate(("_edited", "_next")))
     )
-    near = lambda differing, theirs: 1 - F.coalesce(differing, F.lit(0)) / (F.size("digests") + F.size(theirs))
+    near = lambda differing, size: 1 - F.coalesce(differing, F.lit(0)) / (F.col("size") + F.col(size))
     return rows.join(found, "row", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
-        near("_edited", "edited_digests").alias("near_edited"),
-        near("_next", "next_digests").alias("near_next"),
+        near("_edited", "edited_size").alias("near_edited"),
+        near("_next", "next_size").alias("near_next"),
     )
