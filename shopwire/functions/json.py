@@ -2,8 +2,7 @@
 
 Messages are parsed once into a VARIANT.  A message counts as one JSON object
 only when the parser accepts it (no truncation, no repeated key, no single
-quotes) and its text, without surrounding white space, starts with ``{`` and
-ends with ``}``.
+quotes) and nothing but white space surrounds the object.
 """
 
 from __future__ import annotations
@@ -21,7 +20,13 @@ def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
     bare = F.btrim(text, F.lit(JSON_WS))
     shaped = bare.startswith("{") & bare.endswith("}")
-    return F.when(shaped, F.try_parse_json(text))
+    # The parser ignores what follows the first value.  In an array that ends with
+    # the text's own hash, any text after the object breaks the array or moves the hash.
+    mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = lambda v: F.try_variant_get(v, "$[1]", "bigint") == mark
+    inner = F.transform(F.array(framed), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(shaped, F.get(inner, F.lit(0)))
 
 
 def with_parsed(df: DataFrame, text_col: str = "value", name: str = "_v") -> DataFrame:
@@ -104,7 +109,8 @@ def cell_text(raw: Column, key: Column, cell: Column) -> Column:
 
     VARIANT normalises decimals (``12.50`` reads back as ``12.5``), so for a
     fractional or exponent number the spelling is taken from the raw message
-    text at the first ``"key": <number>`` occurrence, and kept only when it
+    text at the first ``"key": <number>`` from the ``data`` object on (previous
+    values may stand before it), and kept only when it
     denotes the same value as the parsed cell.  Everything else is the VARIANT
     text: a string's characters, integers, ``true``/``false``, compact JSON for
     objects and arrays, NULL for JSON null.
@@ -114,7 +120,7 @@ def cell_text(raw: Column, key: Column, cell: Column) -> Column:
         t.contains(".") | t.contains("E") | t.contains("e")
     )
     pattern = F.concat(
-        F.lit('"\\Q'), key, F.lit('\\E"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)')
+        F.lit(r'(?s)"data"[ \t\r\n]*:[ \t\r\n]*\{.*?"\Q'), key, F.lit('\\E"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)')
     )
     written = F.call_function("regexp_extract", raw, pattern, F.lit(1))
     same = written.try_cast("double") == F.try_variant_get(cell, "$", "double")

@@ -316,7 +316,7 @@ def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = D.lookup(latest, "province_id", provinces, prefix="province_")
     return j.groupBy("day", "province_id").agg(
         F.max("province_name").alias("province_name"),
-        F.count_distinct("id").alias("orders"),
+        F.count("id").alias("orders"),
         F.sum("amount").cast("decimal(20,2)").alias("amount"),
     )
 
@@ -371,9 +371,9 @@ def change_routing_job(
 def written_change_counts(spark: SparkSession, out: str) -> DataFrame:
     """``output, rows`` for the outputs of :func:`change_routing_job` under ``out``."""
     # One JSON message per line: count lines, the topic comes from the folder.
-    facts = spark.read.format("text").load(f"{out}/facts")
+    facts = spark.read.schema("topic string").json(f"{out}/facts")
     fact_counts = facts.groupBy(F.col("topic").alias("output")).agg(F.count(F.lit(1)).alias("rows"))
-    dims = spark.read.parquet(f"{out}/dimensions")
+    dims = spark.read.schema("key string, dim_table string").parquet(f"{out}/dimensions")
     dim_keys = dims.select("dim_table", "key").distinct()
     made = spark.read.parquet(f"{out}/dimension_tables").select("dim_table").distinct()
     dim_counts = (

@@ -135,7 +135,7 @@ def log_cleaning_job(
 def written_log_counts(spark: SparkSession, out: str) -> DataFrame:
     """``output, rows`` for every log output written under ``out``, 0 included."""
     # One JSON message per line: count lines, the topic comes from the folder.
-    topics = spark.read.format("text").load(f"{out}/topics")
+    topics = spark.read.schema("topic string").json(f"{out}/topics")
     counts = topics.groupBy(F.col("topic").alias("output")).agg(F.count(F.lit(1)).alias("rows"))
     rej = spark.read.parquet(f"{out}/rejects").select(
         F.lit("rejects").alias("output"), F.lit(1).alias("one")

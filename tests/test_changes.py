@@ -93,6 +93,23 @@ def test_cell_text_keeps_number_spelling(spark):
     assert got == {"price": "12.50", "n": "3", "s": "12.50", "e": "1e3", "o": '{"a":1}'}
 
 
+def test_number_spelling_comes_from_the_new_values(spark):
+    from shopwire.functions import json as J
+
+    value = '{"old":{"price":12.5},"data":{"id":1,"price":12.50}}'
+    df = spark.createDataFrame([(value,)], "value string")
+    cells = J.as_map(J.parse_object(F.col("value")), "$.data")
+    assert df.select(J.cells_text(F.col("value"), cells).alias("m")).first().m == {"id": "1", "price": "12.50"}
+
+
+def test_routing_job_without_facts(spark, sf001, tmp_path):
+    for name in ("rule_snapshot", "rule_changes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    topic(spark, ["broken"]).write.parquet(f"{tmp_path}/db_changes.parquet")
+    counts = dict(plans.change_routing_job(spark, str(tmp_path), f"{tmp_path}/out").collect())
+    assert counts.pop("malformed") == 1 and not any(counts.values()) and "changed_keys" in counts
+
+
 def test_dimension_upsert(spark):
     r, snap = routed(spark)
     tables_ = D.provision(R.feed(snap, snap.limit(0).select(

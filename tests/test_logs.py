@@ -64,6 +64,20 @@ def test_decode_reasons(spark):
     assert got[1].mid is None and got[1].partition == 0
 
 
+def test_text_around_an_object_is_malformed(spark):
+    # Made-up records with text after or before a valid object.
+    good = rec(page={"page_id": "home"})
+    values = [good, f" {good}\n", good + " junk}", good + ' {"x":1}', good + "}", good + ',{"x":1}', good + ",0] }", good + "]", "{}" + good, good + ","]
+    got = {r.offset: r.reject_reason for r in ops.decode(messages(spark, values)).collect()}
+    assert got == {0: None, 1: None} | {i: "malformed_json" for i in range(2, len(values))}
+
+
+def test_cleaning_job_without_accepted_messages(spark, tmp_path):
+    messages(spark, ["broken", "{}"]).write.parquet(f"{tmp_path}/app_log.parquet")
+    counts = dict(plans.log_cleaning_job(spark, str(tmp_path), f"{tmp_path}/out").collect())
+    assert counts.pop("rejects") == 2 and set(counts.values()) == {0} and len(counts) == 3
+
+
 def test_new_visitor_repair(spark):
     # Arrival order follows the offsets.
     values = [
