@@ -1,8 +1,10 @@
 """Remove lines that repeat an earlier line, word for word or nearly.
 
-A line's tokens are its different runs of five words, lower-cased.  Two lines
-match if the Jaccard similarity of their token sets is at least 0.8, and a line
-is removed if any earlier line, in order of (doc_id, line number), matches it.
+A line's tokens are its different runs of five words, lower-cased.  A line of one
+to four words has one token, all its words, so that it matches only lines of the
+same words.  Two lines match if the Jaccard similarity of their token sets is at
+least 0.8, and a line is removed if any earlier line, in order of (doc_id, line
+number), matches it.
 
 The join is exact.  Tokens are ordered by rarity, and two matching lines share
 one of the first few tokens in that order (prefix filter).  Pairs whose sizes or
@@ -11,10 +13,10 @@ filters), and the others are verified on their whole sets.  A line is first
 compared with the earliest line that shares a token, which settles copies in
 linear time; only lines that this leaves open meet the rest of their groups.
 
-Defined cases: lines with fewer than five words are kept, as they have no token;
-a null text stays null; a text whose lines all go becomes empty, and no document
-is dropped; rows that repeat a doc_id are one document with one text; other
-columns pass through.
+Defined cases: lines without words are kept, as they have no token; a null text
+stays null; a text whose lines all go becomes empty, and no document is dropped;
+rows that repeat a doc_id are one document with one text; other columns pass
+through.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ BUCKET_BITS = 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, hashes): hashes of each line's runs of five words.
+    """(doc_id, line_no, hashes): hashes of each line's runs of five words, or of all words if they are fewer.
 
     A column ``only`` names the lines to read; without it all are read.
     """
@@ -41,9 +43,10 @@ def _lines(docs: DataFrame) -> DataFrame:
         lines = lines.filter(F.array_contains("only", F.col("line_no")))
     words = F.array_remove(F.split(F.lower("_line"), SPACES), "")
     lines = lines.select("doc_id", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("_h"))
-    starts = F.sequence(F.lit(0), F.size("_h") - TOKEN_WORDS)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_h") - TOKEN_WORDS, F.lit(0)))
+    # Places after the last word are null, which leaves a hash as it is.
     hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get("_h", i + k) for k in range(TOKEN_WORDS))))
-    return lines.filter(F.size("_h") >= TOKEN_WORDS).select("doc_id", "line_no", hashes.alias("hashes"))
+    return lines.filter(F.size("_h") > 0).select("doc_id", "line_no", hashes.alias("hashes"))
 
 
 def _bucket(token: Column) -> Column:

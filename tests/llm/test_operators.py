@@ -90,8 +90,8 @@ def test_repeated_lines_match_brute_force(odd, empty):
     for i, t in sorted(set(odd.select("doc_id", "text").collect())):
         for k, line in enumerate((t or "").split("\n")):
             w = re.findall(r"[^\x20\x09-\x0D]+", line.lower())
-            if len(w) >= 5:
-                lines.append((i, k, set(zip(*(w[j:] for j in range(5))))))
+            if w:
+                lines.append((i, k, set(zip(*(w[j:] for j in range(5)))) or {tuple(w)}))
     expect = {(i, k) for n, (i, k, s) in enumerate(lines) if any(len(s & o) >= 0.8 * len(s | o) for *_, o in lines[:n])}
     r = repeated_lines.without_repeated_lines(odd).toPandas()
     assert {(d, int(k)) for d, ks in zip(r["doc_id"], r["removed"]) for k in ks} == expect and expect
@@ -99,6 +99,13 @@ def test_repeated_lines_match_brute_force(odd, empty):
     assert repeated_lines.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_short_lines_are_removed(spark):
+    texts = ["All rights reserved.\n\nHome", "all  Rights reserved.\n\nrights all reserved.", "Home\nHome page\nAll rights"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "\nrights all reserved.", 2: "Home page\nAll rights"}
+
+
 def test_packing_is_gapless_and_keeps_all_ids(odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
