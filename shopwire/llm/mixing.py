@@ -57,9 +57,10 @@ def source_targets(sources: DataFrame, max_epochs: float = 3, share: float = 1.0
         sources.withColumn("_limit", limit)
         .withColumn("_full", F.col("_limit") / F.col("weight"))
         .withColumn("_level", left / weight_left)
-        .withColumn("_level", F.min(F.when(F.col("_full") > F.col("_level"), F.struct("_full", "_level"))).over(everything)["_level"])
+        .withColumn("_place", F.row_number().over(order))
+        .withColumn("_level", F.min(F.when(F.col("_full") > F.col("_level"), F.struct("_place", "_level"))).over(everything)["_level"])
         .withColumn("target", F.least(F.col("_limit"), F.coalesce(F.col("_level") * F.col("weight"), F.col("_limit"))))
-        .drop("_limit", "_full", "_level")
+        .drop("_limit", "_full", "_level", "_place")
     )
 
 

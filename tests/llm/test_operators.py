@@ -55,6 +55,12 @@ def test_targets_stop_at_the_most_epochs(spark):
     assert got == {"a": 30.0, "b": 300.0, "c": 670.0}
 
 
+def test_equal_sources_share_the_whole_mix(spark):
+    sources = spark.createDataFrame([(s, 100, w) for s, w in zip("abcd", (5.0, 2.0, 1.0, 5.0))], "source string, source_size long, weight double")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(sources).collect()}
+    assert got == pytest.approx({s: 400 * w / 13 for s, w in zip("abcd", (5, 2, 1, 5))})
+
+
 def test_near_duplicate_groups(odd, empty):
     r = near_duplicates.near_duplicate_groups(odd).toPandas()
     fps = {i: near_duplicates.text_fingerprint(t) for i, t in odd.select("doc_id", "text").collect()}
