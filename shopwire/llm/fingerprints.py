@@ -1,7 +1,8 @@
 """Fingerprints of documents that tell which paragraphs two texts do not share.
 
-A text is cut into paragraphs, after line breaks and ends of sentences, and each
-different paragraph is known by a 64-bit digest.  An invertible Bloom lookup
+A text is cut into paragraphs, after line breaks and ends of sentences.  Where these
+are far apart, it is also cut after words that their hash picks, so that an edit
+moves only the cuts near it.  Each different paragraph is known by a 64-bit digest.  An invertible Bloom lookup
 sketch adds every digest to one cell in each of three tables; a cell holds the
 number of its digests, their exclusive or, and that of their check hashes.  Cells
 of two texts subtract: what both share cancels out.  A cell left with one digest
@@ -29,16 +30,38 @@ from pyspark.sql import functions as F
 
 from shopwire.llm.common import stored
 
-PARAGRAPH_END = r"(?<=[.!?\n])(?![.!?\n]|\z)"
+ENDS = r"[.!?\n。！？｡؟۔।॥։።፧။។]"
+PARAGRAPH_END = rf"(?<={ENDS})(?!{ENDS}|\z)"
+# In scripts without spaces, every character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+WORD_END = rf"(?<=\s)(?=\S)|(?<={UNSPACED})(?!\z)"
+# A paragraph ends at the first picked word after SHORT characters, one word in PICKED, or else at LONG characters.
+SHORT, LONG, PICKED = 300, 900, 8
+# Stands after picked words while a paragraph is cut; Unicode keeps it out of texts.
+MARK = "\uffff"
 TABLES = 3
 SMALLEST = 2
 # Steps of recovery, each over one table, before a larger sketch is tried.
 STEPS = 9
 
 
+def _parts(paragraph: Column) -> Column:
+    """A long paragraph cut after picked words; each cut depends only on the text before it."""
+    mark = lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(PICKED)) == 0, F.concat(w, F.lit(MARK))).otherwise(w)
+    marked = F.array_join(F.transform(F.split(paragraph, WORD_END), mark), "")
+    parts = F.regexp_extract_all(marked, F.lit(f"(?s).{{{SHORT},{LONG}}}?{MARK}|.{{1,{LONG}}}"), F.lit(0))
+    return F.filter(F.transform(parts, lambda p: F.replace(p, F.lit(MARK), F.lit(""))), lambda p: p != "")
+
+
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text in order; together they are the text."""
+    cut = lambda p: F.when(F.char_length(p) > SHORT, _parts(p)).otherwise(F.array(p))
+    return F.flatten(F.transform(F.split(text, PARAGRAPH_END), cut))
+
+
 def paragraph_digests(text: Column) -> Column:
     """Digests of the different paragraphs of a text."""
-    return F.array_distinct(F.transform(F.split(text, PARAGRAPH_END), lambda p: F.xxhash64(p)))
+    return F.array_distinct(F.transform(paragraphs(text), lambda p: F.xxhash64(p)))
 
 
 def _cell(digest: Column, table: int, cells: Column) -> Column:

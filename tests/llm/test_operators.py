@@ -221,12 +221,16 @@ def test_tree_scores_respect_directions():
 
 def test_fingerprints_recover_all_differences(spark, odd, empty):
     rows = sorted(((i, t or "") for i, t in odd.select("doc_id", "text").collect()), reverse=True)
-    cut = lambda t: set(re.split(r"(?<=[.!?\n])(?![.!?\n]|\Z)", t))
-    like = lambda a, b: 1 - len(cut(a) ^ cut(b)) / (len(cut(a)) + len(cut(b)))
+    edits = [t[: len(t) - len(t) // 3] + after[: len(t) // 3] for (_, t), (_, after) in zip(rows, rows[1:] + rows[:1])]
+    texts = spark.createDataFrame([(t,) for t in {*edits, *(t for _, t in rows)}], "text string")
+    cuts = dict(texts.select("text", fingerprints.paragraphs(texts["text"])).collect())
+    for text, parts in cuts.items():
+        sentences = re.split(r"(?<=[.!?\n])(?![.!?\n]|\Z)", text)
+        assert "".join(parts) == text and max(map(len, parts)) <= 900
+        assert set(parts) >= {s for s in sentences if len(s) <= 300} and len(parts) >= len(sentences)
+    like = lambda a, b: 1 - len(set(cuts[a]) ^ set(cuts[b])) / (len(set(cuts[a])) + len(set(cuts[b])))
     expect = []
-    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
-        third = len(text) // 3
-        edited = text[: len(text) - third] + after[:third]
+    for (i, text), (_, after), edited in zip(rows, rows[1:] + rows[:1], edits):
         expect.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest(), pytest.approx(like(text, edited)), pytest.approx(like(text, after))))
     got = sorted(fingerprints.fingerprint_report(odd).collect(), key=lambda r: -r["doc_id"])
     assert sorted([(r[0], r[1], r[2], r[5], r[6]) for r in got], key=lambda r: r[:3]) == sorted(expect, key=lambda r: r[:3])
@@ -234,6 +238,18 @@ def test_fingerprints_recover_all_differences(spark, odd, empty):
     assert fingerprints.fingerprint_report(empty).count() == 0
 
 
+def test_texts_without_sentence_ends_keep_their_likeness(spark):
+    # Made-up texts: sentences without spaces, one word over and over, long lines with and without spaces.
+    han = "".join(chr(0x4E00 + int(i)) for i in np.random.default_rng(1).integers(0, 3000, 6000))
+    texts = ["。".join(han[i : i + 20] for i in range(0, 6000, 20)), "again " * 5000, words(3000, 1), han]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near = {r["doc_id"]: r["near_edited"] for r in fingerprints.fingerprint_report(docs).collect()}
+    assert near[0] > 0.5 and near[1] > 0 and near[2] > 0.5 and near[3] > 0.5
+    inserted = spark.createDataFrame([(t, "x " + t) for t in texts[2:]], "a string, b string")
+    for a, b in inserted.select(fingerprints.paragraphs(inserted["a"]), fingerprints.paragraphs(inserted["b"])).collect():
+        assert len(set(a) & set(b)) > 0.5 * len(a)
+
+
 def test_hidden_digests_are_found_by_larger_sketches(spark):
     pairs = [(i, list(range(i * 7 + 1)), list(range(i * 3, i * 9 + 2))) for i in range(60)]
     frame = spark.createDataFrame(pairs, "pair long, ours array<long>, theirs array<long>")
