@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwire.llm import fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
+from shopwire.llm import fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding, vector_codes
 from shopwire.sources.tables import read_table
 
 
@@ -67,3 +67,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, and how alike they find the texts."""
     return fingerprints.fingerprint_report(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def vector_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as 16 codes, with its error and that of its label."""
+    return vector_codes.compression_report(read_table(spark, tables_dir, "embeddings", ["vec_id", "label", "embedding"]))
