@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwire.llm import fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding, vector_codes
+from shopwire.llm import fingerprints, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding, vector_codes
 from shopwire.sources.tables import read_table
 
 
@@ -72,3 +72,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding as 16 codes, with its error and that of its label."""
     return vector_codes.compression_report(read_table(spark, tables_dir, "embeddings", ["vec_id", "label", "embedding"]))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and all places."""
+    return personal_data.personal_data_report(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
