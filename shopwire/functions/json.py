@@ -104,32 +104,40 @@ def string_variant(s: Column) -> Column:
     )
 
 
-def cell_text(raw: Column, key: Column, cell: Column) -> Column:
+def written_fractions(raw: Column) -> Column:
+    """The ``data`` object's fractional and exponent numbers as written, with their keys.
+
+    Worked out once per message (see :func:`materialize`), for :func:`cell_text`.
+    """
+    data = F.regexp_substr(raw, F.lit(r'(?s)"data"[ \t\r\n]*:[ \t\r\n]*\{.*'))
+    pattern = F.lit(r'"([^"\\]*)"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+[.eE][0-9.eE+-]*)')
+    keys, numbers = (F.regexp_extract_all(data, pattern, F.lit(i)) for i in (1, 2))
+    return F.struct(keys.alias("keys"), numbers.alias("numbers"))
+
+
+def cell_text(fractions: Column, key: Column, cell: Column) -> Column:
     """Text of one cell of a flat JSON object, keeping numbers as written.
 
     VARIANT normalises decimals (``12.50`` reads back as ``12.5``), so for a
-    fractional or exponent number the spelling is taken from the raw message
-    text at the first ``"key": <number>`` from the ``data`` object on (previous
-    values may stand before it), and kept only when it
+    fractional or exponent number the spelling is taken from the message
+    (``fractions``, see :func:`written_fractions`; previous values may stand after
+    it), and kept only when it
     denotes the same value as the parsed cell.  Everything else is the VARIANT
     text: a string's characters, integers, ``true``/``false``, compact JSON for
     objects and arrays, NULL for JSON null.
     """
     t = F.try_variant_get(cell, "$", "string")
-    numeric_like = t.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z") & (
-        t.contains(".") | t.contains("E") | t.contains("e")
-    )
-    pattern = F.concat(
-        F.lit(r'(?s)"data"[ \t\r\n]*:[ \t\r\n]*\{.*?"\Q'), key, F.lit('\\E"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)')
-    )
-    written = F.call_function("regexp_extract", raw, pattern, F.lit(1))
+    at = F.array_position(fractions["keys"], key)
+    written = F.when(at > 0, F.get(fractions["numbers"], (at - 1).cast("int")))
     same = written.try_cast("double") == F.try_variant_get(cell, "$", "double")
-    return F.when(numeric_like & F.coalesce(same, F.lit(False)), written).otherwise(t)
+    number = F.schema_of_variant(cell) != "STRING"
+    return F.when(number & F.coalesce(same, F.lit(False)), written).otherwise(t)
 
 
 def cells_text(raw: Column, cells: Column) -> Column:
     """MAP<STRING,STRING> of cell texts for a MAP<STRING,VARIANT> of cells."""
-    return F.transform_values(cells, lambda k, v: cell_text(raw, k, v))
+    fractions = written_fractions(raw)
+    return F.transform_values(cells, lambda k, v: cell_text(fractions, k, v))
 
 
 def without_nulls(cells: Column) -> Column:

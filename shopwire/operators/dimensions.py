@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
+from ..functions.neighbours import with_previous
+from ..functions.storage import stored
 from . import rules as R
 
 DIM_COLUMNS = ["dim_table", "key", "column", "value"]
@@ -85,38 +87,89 @@ def dimension_cells(cells: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def upsert(writes: DataFrame, tables: DataFrame, on_delete: str = "upsert") -> DataFrame:
-    """Apply cell writes: last write wins per (table, key, column).
+def cell_state(writes: DataFrame) -> DataFrame:
+    """Cell writes reduced to what decides a dimension table: its cell state.
+
+    One row per (dim_table, key, column) with the last write's ``value`` and
+    arrival (``timestamp, partition, offset``), and one per deleted key, with
+    ``column`` NULL, whose arrival is that of the key's last delete.
+    """
+    marked = F.when(F.col("type") == "delete", F.array("column", F.lit(None))).otherwise(F.array("column"))
+    rows = writes.select("dim_table", "key", F.explode(marked).alias("column"), "value", "_arrival.*")
+    return merge_states(rows)
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One cell state of several, unioned.
+
+    The latest arrival wins, so neither the order in which states are merged nor
+    merging one of them again matters.
+    """
+    last = F.max(F.struct("timestamp", "partition", "offset", "value")).alias("s")
+    return states.groupBy("dim_table", "key", "column").agg(last).select("dim_table", "key", "column", "s.*")
+
+
+def key_rows(state: DataFrame, on_delete: str = "upsert") -> DataFrame:
+    """``dim_table, key, cells`` (a map from column to value) of every row a cell state holds.
 
     ``on_delete="upsert"`` treats a delete like an update, so the row stays.
-    ``on_delete="delete"`` drops a key whose last change is a delete and
-    ignores writes before a key's last delete.  Output: every column of each
-    remaining key's table, value NULL where never written or cleared.
+    ``on_delete="delete"`` drops what was written up to a key's last delete, and
+    the key if nothing is left.  A row gathers at most one entry per column.
     """
-    w = writes
-    if on_delete == "delete":
-        per_key = w.groupBy("dim_table", "key").agg(
-            F.max("_arrival").alias("_last"),
-            F.max(F.when(F.col("type") == "delete", F.col("_arrival"))).alias("_last_delete"),
-        )
-        w = w.join(per_key, ["dim_table", "key"])
-        w = w.filter(
-            (F.col("_last_delete").isNull() | (F.col("_last") > F.col("_last_delete")))
-            & (F.col("_last_delete").isNull() | (F.col("_arrival") > F.col("_last_delete")))
-        )
-    elif on_delete != "upsert":
+    if on_delete not in ("upsert", "delete"):
         raise ValueError("on_delete must be 'upsert' or 'delete'")
-    last = w.groupBy("dim_table", "key", "column").agg(
-        F.max(F.struct(F.col("_arrival").alias("a"), F.col("value").alias("v"))).alias("_m")
+    arrival = F.struct("timestamp", "partition", "offset")
+    cell = F.struct(F.col("column").alias("key"), F.col("value").alias("value"), arrival.alias("arrival"))
+    rows = state.groupBy("dim_table", "key").agg(
+        F.collect_list(F.when(F.col("column").isNotNull(), cell)).alias("all"),
+        F.max(F.when(F.col("column").isNull(), arrival)).alias("deleted"),
     )
-    keys = last.select("dim_table", "key").distinct()
+    live = F.col("all")
+    if on_delete == "delete":
+        live = F.filter("all", lambda c: F.col("deleted").isNull() | (c["arrival"] > F.col("deleted")))
+    rows = rows.select("dim_table", "key", live.alias("live")).filter(F.size("live") > 0)
+    entries = F.transform("live", lambda c: F.struct(c["key"], c["value"]))
+    return rows.select("dim_table", "key", F.map_from_entries(entries).alias("cells"))
+
+
+def table_cells(state: DataFrame, tables: DataFrame, on_delete: str = "upsert") -> DataFrame:
+    """Dimension tables in long form: every column of each key's table, value NULL where not written."""
     # Few distinct tables: broadcast the column list (size-checked) so keys
     # are expanded in place rather than shuffled by table.
     cols = broadcast_if_small(tables.select("dim_table", "column"))
-    grid = keys.join(cols, "dim_table")
-    return grid.join(last, ["dim_table", "key", "column"], "left").select(
-        "dim_table", "key", "column", F.col("_m.v").alias("value")
+    return key_rows(state, on_delete).join(cols, "dim_table").select(
+        "dim_table", "key", "column", F.col("cells")[F.col("column")].alias("value")
+    )
+
+
+def upsert(writes: DataFrame, tables: DataFrame, on_delete: str = "upsert") -> DataFrame:
+    """Apply cell writes: last write wins per (table, key, column); see :func:`key_rows`."""
+    return table_cells(cell_state(writes), tables, on_delete)
+
+
+def history(writes: DataFrame, tables: DataFrame) -> DataFrame:
+    """Every value a cell has held: ``dim_table, key, column, value, valid_from, valid_to``.
+
+    A write takes effect at its message's timestamp.  From the first write of a key
+    on, all columns of its table exist, NULL until written.  Of several writes at one
+    time the last by arrival counts.  Neighbouring equal values are one interval;
+    ``valid_to`` is exclusive, NULL for the value still held.  ``writes`` are read
+    several times and should be a stored table.
+    """
+    cell = ["dim_table", "key", "column"]
+    born = writes.groupBy("dim_table", "key").agg(F.min("_arrival.timestamp").alias("timestamp"))
+    blank = born.join(broadcast_if_small(tables.select("dim_table", "column")), "dim_table").select(
+        *cell, F.lit(None).cast("string").alias("value"), "timestamp", F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset")
     )
+    every = writes.select(*cell, "value", "_arrival.*").unionByName(blank)
+    held = every.groupBy(*cell, "timestamp").agg(F.max_by(F.struct("value"), F.struct("partition", "offset")).alias("v"))
+    held = stored(held.select(*cell, "timestamp", "v.value"), "dimension-values")
+    day = F.date_trunc("day", "timestamp")
+    before = with_previous(held, cell, day, "timestamp", "value")
+    is_new = F.col("previous").isNull() | ~F.col("value").eqNullSafe(F.col("previous.value"))
+    changes = stored(before.filter(is_new).drop("previous"), "dimension-changes")
+    later = with_previous(changes, cell, day, "timestamp", "timestamp", backwards=True)
+    return later.select(*cell, "value", F.col("timestamp").alias("valid_from"), F.col("previous.timestamp").alias("valid_to"))
 
 
 def changed_keys(cells: DataFrame) -> DataFrame:
@@ -179,8 +232,10 @@ def lookup_first(
 
 
 def typed_decimal(s, precision: int, scale: int):
-    """DECIMAL(precision, scale) of plain decimal text that converts exactly, else NULL."""
-    pattern = rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}})?\z" if scale else r"^[+-]?[0-9]+\z"
+    """DECIMAL(precision, scale) of plain decimal text that converts exactly, else NULL.
+
+    Zeros at the end of a fraction do not count: ``12.500`` is 12.50."""
+    pattern = rf"^[+-]?[0-9]+(\.[0-9]{{0,{scale}}}0*)?(?<!\.)\z"
     return F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})"))
 
 

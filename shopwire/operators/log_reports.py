@@ -118,3 +118,4 @@ def redelivered(messages: DataFrame, source: str) -> DataFrame:
         F.col("_first.partition").alias("first_partition"),
         F.col("_first.offset").alias("first_offset"),
     )
+

@@ -30,8 +30,10 @@ ROUTED = ["fact", "dimension"]
 UNROUTED = ["no_rule", "unsupported_sink", "bad_rule"]
 
 
-def route(changes: DataFrame, rule_versions: DataFrame, versions_bound: int | None = None) -> DataFrame:
-    """Route valid changes (see ``changes.valid_changes``) by rule versions.
+def route(
+    changes: DataFrame, rule_versions: DataFrame, versions_bound: int | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Route valid changes (see ``changes.valid_changes``) by rule versions; ``keep`` names extra columns to carry along.
 
     The rule versions are a configuration table, a few rows per source table
     and operation; they are broadcast after a size check (``versions_bound``
@@ -91,6 +93,7 @@ def route(changes: DataFrame, rule_versions: DataFrame, versions_bound: int | No
         .alias("sink_pk"),
         F.when(routed, kept).otherwise(F.array().cast("array<string>")).alias("kept"),
         "_cells",
+        *keep,
     )
 
 
@@ -109,20 +112,20 @@ def kept_cells(routed: DataFrame) -> DataFrame:
     """``(change, column, cell)`` for every kept cell of a routed change;
     ``cell`` is the text with numbers as written, NULL for JSON null.
     Dimension changes also carry ``key``, the text of their key cell."""
-    r = routed.filter(F.col("route").isin(ROUTED))
+    r = J.materialize(routed.filter(F.col("route").isin(ROUTED)), _fractions=J.written_fractions(F.col("value")))
     e = r.select(
         "partition",
         "offset",
         "timestamp",
-        "value",
         "type",
         "route",
         "sink_table",
         "sink_pk",
         "_cells",
+        "_fractions",
         F.when(
             F.col("route") == "dimension",
-            J.cell_text(F.col("value"), F.col("sink_pk"), F.col("_cells")[F.col("sink_pk")]),
+            J.cell_text(F.col("_fractions"), F.col("sink_pk"), F.col("_cells")[F.col("sink_pk")]),
         ).alias("key"),
         F.explode("kept").alias("column"),
     )
@@ -136,7 +139,7 @@ def kept_cells(routed: DataFrame) -> DataFrame:
         "sink_pk",
         "key",
         "column",
-        J.cell_text(F.col("value"), F.col("column"), F.col("_cells")[F.col("column")]).alias(
+        J.cell_text(F.col("_fractions"), F.col("column"), F.col("_cells")[F.col("column")]).alias(
             "cell"
         ),
     )
@@ -158,3 +161,24 @@ def fact_records(routed: DataFrame) -> DataFrame:
         "_cells",
         F.col("value").alias("_raw"),
     )
+
+
+def fact_texts(routed: DataFrame, topic: str, columns: list[str]) -> DataFrame:
+    """Every fact of ``topic`` with the texts of the given cells (NULL when not kept)."""
+    facts = routed.filter((F.col("route") == "fact") & (F.col("sink_table") == topic))
+    facts = J.materialize(facts, _fractions=J.written_fractions(F.col("value")))
+
+    def cell(c: str):
+        return F.when(F.array_contains("kept", c), J.cell_text(F.col("_fractions"), F.lit(c), F.col("_cells")[c]))
+
+    return facts.select("partition", "offset", "timestamp", *[cell(c).alias(c) for c in columns])
+
+
+def latest_facts(routed: DataFrame, topic: str, columns: list[str]) -> DataFrame:
+    """``id`` and ``columns`` of each fact of ``topic``, from its latest message in arrival order.
+
+    Messages without an id are left out.  The aggregation combines map-side.
+    """
+    facts = fact_texts(routed, topic, ["id", *columns]).filter(F.col("id").isNotNull())
+    last = facts.groupBy("id").agg(F.max_by(F.struct(*columns), F.struct("timestamp", "partition", "offset")).alias("f"))
+    return last.select("id", *[F.col("f")[c].alias(c) for c in columns])

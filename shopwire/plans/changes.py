@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..functions import json as J
+from ..functions.storage import stored
 from ..operators import changes as C
 from ..operators import dimensions as D
 from ..operators import routing as RT
@@ -235,32 +235,21 @@ def dim_upsert_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ChangeFeed(spark, tables_dir).dims(on_delete="delete")
 
 
+def dim_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value a dimension cell has held, with the time it was held."""
+    cf = ChangeFeed(spark, tables_dir)
+    return D.history(stored(cf.dim_writes, "dimension-writes"), cf.dim_tables)
+
+
 def dim_changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cache keys of dimension rows changed by updates or deletes."""
     return D.changed_keys(ChangeFeed(spark, tables_dir).cells)
 
 
-def _fact_texts(cf: ChangeFeed, topic: str, columns: list[str]) -> DataFrame:
-    """Every fact of ``topic`` with the texts of the given cells (NULL when not kept)."""
-    facts = cf.routed().filter((F.col("route") == "fact") & (F.col("sink_table") == topic))
-    return facts.select(
-        "partition",
-        "offset",
-        "timestamp",
-        *[
-            F.when(
-                F.array_contains(F.col("kept"), c),
-                J.cell_text(F.col("value"), F.lit(c), F.col("_cells")[c]),
-            ).alias(c)
-            for c in columns
-        ],
-    )
-
-
 def dim_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order facts enriched with the buyer's user dimension row; a miss gives NULLs."""
     cf = ChangeFeed(spark, tables_dir)
-    facts = _fact_texts(cf, "dwd_order_info", ["id", "user_id"]).select(
+    facts = RT.fact_texts(cf.routed(), "dwd_order_info", ["id", "user_id"]).select(
         "partition", "offset", F.col("id").alias("order_id"), "user_id"
     )
     users = D.wide(cf.dims(), "dim_user_info", ["name", "user_level", "gender"])
@@ -273,7 +262,7 @@ def dim_lookup_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order detail facts checked against the product dimension by two ANDed
     equalities, product id and product name, one dimension row per lookup."""
     cf = ChangeFeed(spark, tables_dir)
-    facts = _fact_texts(cf, "dwd_order_detail", ["sku_id", "sku_name"]).drop("timestamp")
+    facts = RT.fact_texts(cf.routed(), "dwd_order_detail", ["sku_id", "sku_name"]).drop("timestamp")
     skus = D.wide(cf.dims(), "dim_sku_info", ["id", "sku_name", "price", "tm_id"])
     return D.lookup_first(
         facts, skus, [("sku_id", "id"), ("sku_name", "sku_name")], ["price", "tm_id"]
@@ -297,20 +286,12 @@ def dim_sql_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orders and amount per province, from the latest message of each order."""
     cf = ChangeFeed(spark, tables_dir)
-    facts = _fact_texts(
-        cf, "dwd_order_info", ["id", "province_id", "total_amount", "create_time"]
-    ).filter(F.col("id").isNotNull())
-    latest = facts.groupBy("id").agg(
-        F.max_by(
-            F.struct("province_id", "total_amount", "create_time"),
-            F.struct("timestamp", "partition", "offset"),
-        ).alias("o")
-    )
+    latest = RT.latest_facts(cf.routed(), "dwd_order_info", ["province_id", "total_amount", "create_time"])
     latest = latest.select(
         "id",
-        F.col("o.province_id").alias("province_id"),
-        F.col("o.total_amount").try_cast("decimal(18,2)").alias("amount"),
-        F.col("o.create_time").substr(1, 10).try_cast("date").alias("day"),
+        "province_id",
+        F.col("total_amount").try_cast("decimal(18,2)").alias("amount"),
+        F.col("create_time").substr(1, 10).try_cast("date").alias("day"),
     )
     provinces = D.wide(cf.dims(), "dim_base_province", ["name"])
     j = D.lookup(latest, "province_id", provinces, prefix="province_")
@@ -321,7 +302,39 @@ def province_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# The batch job ---------------------------------------------------------------
+# Batch jobs ------------------------------------------------------------------
+
+
+def missed_change_replay_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Deliver the changes that reached no output when they arrived but have a usable rule now.
+
+    Writes ``<out>/replayed`` (returned: each such change with its old and new route),
+    ``<out>/facts/topic=<t>`` (the missing messages) and ``<out>/dimensions`` (the
+    dimension tables with the missing changes merged in, in long form).  The tables to
+    merge into are the cell state in ``state_dir`` (``dimensions.cell_state``), or what
+    the feed gives.  Changes keep their arrival position, so newer values stay.
+    """
+    out = out_dir or session.run_dir(spark, "missed_changes")
+    cf = ChangeFeed(spark, tables_dir)
+    routed = cf.routed().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        missed = routed.filter(F.col("route").isin(RT.UNROUTED)).withColumn("missed_as", F.col("route"))
+        plain = missed.drop("route", "sink_table", "sink_pk", "kept")
+        again = RT.route(plain, R.snapshot_versions(R.current(cf.feed)), cf.versions_bound, keep=("missed_as",))
+        again = again.filter(F.col("route").isin(RT.ROUTED))
+        replayed = again.select("partition", "offset", "source_table", "type", "missed_as", "route", "sink_table", "sink_pk", "kept")
+        replayed.write.mode("overwrite").parquet(f"{out}/replayed")
+        facts = RT.fact_records(again).select("topic", "partition", "offset", "value")
+        facts.write.mode("overwrite").partitionBy("topic").json(f"{out}/facts")
+        now = spark.read.parquet(state_dir) if state_dir else D.cell_state(cf.dim_writes)
+        late = D.cell_state(D.dimension_cells(RT.kept_cells(again), cf.dim_tables))
+        merged = D.table_cells(D.merge_states(now.unionByName(late)), cf.dim_tables)
+        merged.write.mode("overwrite").parquet(f"{out}/dimensions")
+    finally:
+        routed.unpersist()
+    return spark.read.parquet(f"{out}/replayed")
 
 
 def change_routing_job(

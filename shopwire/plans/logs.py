@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..functions import json as J
 from ..operators import log_reports as reports
 from ..operators import logs as ops
+from ..operators import visits
 from ..sources import tables
 
 
@@ -146,3 +148,36 @@ def written_log_counts(spark: SparkSession, out: str) -> DataFrame:
     return names.join(found, "output", "left").select(
         "output", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
+
+
+def _visit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted log records with a time, without redelivered copies, as ``visits.visits`` takes them."""
+    v = F.col("_v")
+    records = _repaired(spark, tables_dir).filter(F.col("ts").isNotNull()).select(
+        "partition", "offset", "mid", "ts", F.col("is_new_out").alias("is_new"), "kind", "page_id",
+        J.integer(v, "$.page.during_time").alias("during_time"),
+        J.text(v, "$.common.ch").alias("channel"), J.text(v, "$.common.ar").alias("area"),
+    )
+    copies = reports.redelivered(tables.app_log(spark, tables_dir), "app_log")
+    return records.join(copies, ["partition", "offset"], "left_anti")
+
+
+def visit_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group each device's log records into visits, which end at a pause of over 30 minutes.
+
+    Writes ``<out>/visits``, with what the traffic report needs besides the columns returned.
+    """
+    out = out_dir or session.run_dir(spark, "visits")
+    visits.visits(_visit_records(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/visits")
+    return spark.read.parquet(f"{out}/visits").drop("page_ms", "channel", "area")
+
+
+def channel_traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily visits, devices, bounces and page time per download channel and area, with subtotals.
+
+    Writes ``<out>/visits`` and ``<out>/traffic``, which is returned.
+    """
+    out = out_dir or session.run_dir(spark, "traffic")
+    visit_sessions_job(spark, tables_dir, out)
+    visits.traffic(spark.read.parquet(f"{out}/visits")).write.mode("overwrite").parquet(f"{out}/traffic")
+    return spark.read.parquet(f"{out}/traffic")
