@@ -1,319 +1,255 @@
-"""Streaming payment matching with event-time watermarks and timeouts.
-
-Both logs arrive as files; every micro-batch takes the next file of each.
-Each input's watermark is the greatest ``ts`` of its events so far (for the
-order log, pays only) minus the allowed disorder; the query's watermark is
-the smaller of the two, undefined (nothing late) while an input has had no
-events.  An event at or below the watermark in force when its batch starts
-is late: it is listed and dropped.
-
-Each micro-batch is one Spark query that writes a single table, partitioned by
-``kind`` (and outcome ``status``): its outputs (``pair`` or ``outcome``, ``late``, ``reject``) and
-the state the next batch needs (``max`` per side before the batch, ``pending``
-events that may still pair with future ones).  The greatest times are observed
-while a batch is written and kept in memory; after a restart they are read from
-the last batch.  A batch reads only the previous batch's state, and a retried
-batch overwrites its own folder, so every pair and outcome is emitted once, also
-across retries and restarts.
+"""Streaming payment matching on Spark's own watermarks, join state and timers.
+
+Both logs arrive as files, the next one of each per trigger.  Each log's watermark is
+the greatest time of its events so far (for the order log, pays only) minus the allowed
+disorder; the query's watermark is the smaller of the two.  An event at or below the
+watermark that is in force when its trigger starts is late and dropped.
+
+Pays and receipts within the window are paired by a stream-stream join, which forgets
+events once no partner can come.  One-to-one reconciliation keeps the undecided events
+of each transaction as keyed state with a timer, so a trigger touches only the
+transactions that it brings or that fall due.  Both write through Spark's file sink,
+which lists a trigger's files only when all are there: nothing is lost or written twice
+by a retry or a restart.
+
+Spark's watermark starts at 1970-01-01; events up to then count as late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from ..functions.text import MAX_MS, MIN_MS
 from ..operators import payments as ops
 from . import batches as B
 
 DISORDER_S = 1
-# The batch that holds what the end of input decides.
-FINAL_BATCH = 2**31 - 1
-
-RECORD_FIELDS = [
-    ("side", "string"),
-    ("path", "string"),
-    ("line_no", "bigint"),
-    ("or_id", "string"),
-    ("ts", "bigint"),
-    ("user_id", "bigint"),
-    ("pay_equipment", "string"),
-    ("status", "string"),
-    ("partner_path", "string"),
-    ("partner_line_no", "bigint"),
-    ("by_path", "string"),
-    ("by_line_no", "bigint"),
-    ("pay_ts", "bigint"),
-    ("receipt_ts", "bigint"),
-    ("pay_path", "string"),
-    ("pay_line_no", "bigint"),
-    ("receipt_path", "string"),
-    ("receipt_line_no", "bigint"),
-    ("watermark", "bigint"),
-    ("log", "string"),
-    ("reason", "string"),
-    ("line", "string"),
-    ("max_ts", "bigint"),
-]
-RECORD_SCHEMA = ", ".join(f"{n} {t}" for n, t in RECORD_FIELDS)
-# Batch records are stored partitioned by kind and status, so each outcome
-# status has its own folder; these two are read back as partition columns.
-STORED_SCHEMA = ", ".join(f"{n} {t}" for n, t in RECORD_FIELDS if n != "status")
-PARTITIONS = ["kind", "status"]
-EVENT_COLUMNS = ["side", "path", "line_no", "or_id", "ts", "user_id", "pay_equipment"]
-
-
-def _records(df: DataFrame, kind: str) -> DataFrame:
-    """``df`` in the batch record layout: missing fields NULL, plus ``kind``."""
-    have = set(df.columns)
-    return df.select(
-        *[F.col(n).cast(t) if n in have else F.lit(None).cast(t).alias(n) for n, t in RECORD_FIELDS],
-        F.lit(kind).alias("kind"),
-    )
-
-
-def tagged_lines(order_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Both line streams as one, with ``log`` = ``order`` or ``receipt``."""
-    return order_lines.select(F.lit("order").alias("log"), "path", "line_no", "line").unionByName(
-        receipt_lines.select(F.lit("receipt").alias("log"), "path", "line_no", "line")
-    )
-
-
-def _parse(batch: DataFrame):
-    orders = ops.parse_order_lines(batch.filter(F.col("log") == "order"), keep_line=True)
-    receipts = ops.parse_receipt_lines(batch.filter(F.col("log") == "receipt"), keep_line=True)
-
-    def bad(df: DataFrame, log: str) -> DataFrame:
-        return df.filter(F.col("reject_reason").isNotNull()).select(
-            F.lit(log).alias("log"), "path", "line_no", F.col("reject_reason").alias("reason"), "line"
-        )
-
-    rejects = bad(orders, "order").unionByName(bad(receipts, "receipt"))
-    events = ops.payment_events(ops.pays(orders), ops.accepted_receipts(receipts))
-    return events, rejects
-
-
-def _watermark(maxima: dict, disorder_s: int):
-    """The query watermark (epoch seconds) from each side's greatest time, or
-    None until both sides have had events."""
-    if len(maxima) < 2:
-        return None
-    return min(maxima.values()) - disorder_s
-
-
-def _after(column: str, bound: int):
-    """``column > bound``; a bound below 64 bits holds for every time."""
-    return F.col(column) > F.lit(bound).cast("bigint") if bound >= -(2**63) else F.lit(True)
-
-
-class _Maxima:
-    """The greatest event time of each side before the batch that comes next."""
-
-    def __init__(self) -> None:
-        self.next_batch = None
-        self.values: dict[str, int] = {}
+# A pause longer than the longest wait: events on its two sides never meet.
+QUIET_S = max(ops.PAY_WAIT_S, ops.RECEIPT_WAIT_S) + 1
 
-    def before(self, spark: SparkSession, state: str, batch_id: int) -> dict[str, int]:
-        if self.next_batch != batch_id:
-            last = _stored_batch(spark, state, batch_id - 1)
-            seen = last.groupBy("side").agg(F.max(F.coalesce("max_ts", "ts")).alias("max_ts"))
-            self.values = {r["side"]: r["max_ts"] for r in seen.collect() if r["side"] and r["max_ts"] is not None}
-        return self.values
+EVENT_FIELDS = "side string, path string, line_no long, ts long"
+OUTCOME_FIELDS = "side string, path string, line_no long, or_id string, ts long, status string, partner_path string, partner_line_no long"
 
-    def observe(self, records: DataFrame) -> tuple[DataFrame, Observation]:
-        seen = Observation()
-        event = F.col("kind").isin("pending", "late")
-        sides = [F.max(F.when(event & (F.col("side") == s), F.col("ts"))).alias(s) for s in ("pay", "receipt")]
-        return records.observe(seen, *sides), seen
+# What the streams need from the session while they run.
+STREAM_CONF = {
+    # Events are late by the watermark of their own trigger, not by the one before.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # Triggers without new files would only spend time: what they decide can wait for the next file.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # One state store per task instead of four, written as changes.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-    def advance(self, batch_id: int, seen: Observation) -> None:
-        new = {k: v for k, v in seen.get.items() if v is not None}
-        self.values = self.values | {k: max(v, self.values.get(k, v)) for k, v in new.items()}
-        self.next_batch = batch_id + 1
 
+def _timed(events: DataFrame, name: str, disorder_s: int) -> DataFrame:
+    """``events`` with their time as the watermarked timestamp ``name``."""
+    seconds = F.greatest(F.least("ts", F.lit(MAX_MS // 1000)), F.lit(MIN_MS // 1000))
+    return events.withColumn(name, F.timestamp_seconds(seconds)).withWatermark(name, f"{disorder_s} seconds")
 
-def _stored_batch(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
-    return spark.read.schema(STORED_SCHEMA + ", kind string, status string").parquet(B.batch_path(state, batch_id))
 
+def _events(order_lines: DataFrame, receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return ops.pays(ops.parse_order_lines(order_lines)), ops.accepted_receipts(ops.parse_receipt_lines(receipt_lines))
 
-class _Step:
-    """The pieces shared by both payment streams for one micro-batch."""
 
-    def __init__(self, spark: SparkSession, batch: DataFrame, batch_id: int, state: str, maxima: dict, disorder_s: int):
-        self.pending = _stored_batch(spark, state, batch_id - 1).filter(F.col("kind") == "pending").select(*EVENT_COLUMNS)
-        events, self.rejects = _parse(batch)
-        self.max_df = spark.createDataFrame(sorted(maxima.items()), "side string, max_ts bigint")
-        self.watermark = wm = _watermark(maxima, disorder_s)
-        on_time = F.lit(True) if wm is None else _after("ts", wm)
-        self.on_time = events.filter(on_time).select(*EVENT_COLUMNS)
-        self.late = events.filter(~on_time).select("side", "path", "line_no", "ts", F.lit(wm).cast("bigint").alias("watermark"))
+def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool, by: tuple[str, ...] = ()):
+    spark = df.sparkSession
+    before = {k: spark.conf.get(k, None) for k in STREAM_CONF}
+    for k, v in STREAM_CONF.items():
+        spark.conf.set(k, v)
+    try:  # a query keeps the settings that it started with
+        writer = df.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+        writer = writer.partitionBy(*by) if by else writer
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
-    def common_records(self) -> DataFrame:
-        records = _records(self.rejects, "reject").unionByName(_records(self.max_df, "max"))
-        return records if self.watermark is None else records.unionByName(_records(self.late, "late"))
 
-
-def _sides(events: DataFrame, extra=()):
-    p = events.filter(F.col("side") == "pay").select(
-        "path", "line_no", "user_id", "or_id", "ts", *extra
+def start_interval_join(
+    order_lines: DataFrame, receipt_lines: DataFrame, out_dir: str, checkpoint: str, disorder_s: int = DISORDER_S, available_now: bool = True
+):
+    """Start the interval join on two streams of log lines; pairs are written to ``out_dir``."""
+    pays, receipts = _events(order_lines, receipt_lines)
+    p, r = _timed(pays, "pay_time", disorder_s).alias("p"), _timed(receipts, "receipt_time", disorder_s).alias("r")
+    window = (
+        f"p.or_id = r.or_id AND receipt_time >= pay_time - INTERVAL {ops.LOWER_BOUND_S} SECONDS "
+        f"AND receipt_time <= pay_time + INTERVAL {ops.UPPER_BOUND_S} SECONDS"
     )
-    r = events.filter(F.col("side") == "receipt").select(
-        "path", "line_no", "or_id", "pay_equipment", "ts", *extra
+    pairs = p.join(r, F.expr(window)).selectExpr(
+        "p.or_id", "user_id", "p.ts AS pay_ts", "pay_equipment", "r.ts AS receipt_ts",
+        "p.path AS pay_path", "p.line_no AS pay_line_no", "r.path AS receipt_path", "r.line_no AS receipt_line_no",
     )
-    return p, r
-
-
-def _start(spark: SparkSession, lines: DataFrame, checkpoint: str, process, available_now: bool):
-    state = f"{checkpoint}/batches"
-    # Batch -1 is the empty state before the first batch.
-    empty = spark.createDataFrame([("none",)], "kind string")
-    B.write_batch(_records(empty.drop("kind"), "none"), state, -1, partition_by=PARTITIONS)
+    return _start(pairs, out_dir, checkpoint, available_now)
 
-    maxima = _Maxima()
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        before = maxima.before(spark, state, batch_id)
-        batch = batch.persist()
-        try:
-            records, seen = maxima.observe(process(batch, batch_id, state, before))
-            # Small batches end up in one task and few files, large ones are split evenly.
-            B.write_batch(records.hint("rebalance"), state, batch_id, partition_by=PARTITIONS)
-            maxima.advance(batch_id, seen)
-        finally:
-            batch.unpersist()
+def start_rejects(order_lines: DataFrame, receipt_lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start the quarantine of lines that do not parse, with their reasons."""
+    return _start(ops.line_rejects(order_lines, receipt_lines), out_dir, checkpoint, available_now)
 
-    writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/offsets")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+def decide(events: list[tuple]) -> Iterator[tuple]:
+    """(event, status, partner) of each of a transaction's events (side, path, line_no, ts), in order.
 
-def start_interval_join(
-    spark: SparkSession,
-    lines: DataFrame,
-    checkpoint: str,
-    disorder_s: int = DISORDER_S,
-    available_now: bool = True,
-):
-    """Start the streaming interval join on tagged line streams.
-
-    Pairs, late events and rejected lines are written per batch under
-    ``<checkpoint>/batches`` (read them with :func:`read_records`).  A pay
-    stays pending while a receipt above the next watermark could still fall
-    in its window, a receipt likewise.
-    """
-    lower, upper = ops.LOWER_BOUND_S, ops.UPPER_BOUND_S
-
-    def process(batch: DataFrame, batch_id: int, state: str, maxima: dict) -> DataFrame:
-        s = _Step(spark, batch, batch_id, state, maxima, disorder_s)
-        # Pending events that no event above the watermark can pair with go.
-        if s.watermark is not None:
-            pay_open, receipt_open = _after("ts", s.watermark - upper), _after("ts", s.watermark - lower)
-            s.pending = s.pending.filter(F.when(F.col("side") == "pay", pay_open).otherwise(receipt_open))
-        # One join over pending and new events; a pair of two pending events
-        # was emitted by an earlier batch.
-        both = s.pending.withColumn("_new", F.lit(False)).unionByName(
-            s.on_time.withColumn("_new", F.lit(True))
-        )
-        p, r = _sides(both, extra=["_new"])
-        p = p.withColumnRenamed("_new", "_pay_new")
-        r = r.withColumnRenamed("_new", "_receipt_new")
-        pairs = ops.interval_join(p, r, keep=["_pay_new", "_receipt_new"]).filter(
-            F.col("_pay_new") | F.col("_receipt_new")
-        )
-        return (
-            s.common_records()
-            .unionByName(_records(pairs, "pair"))
-            .unionByName(_records(s.pending.unionByName(s.on_time), "pending"))
-        )
-
-    return _start(spark, lines, checkpoint, process, available_now)
-
-
-def _decide(events: DataFrame, horizon):
-    """Reconcile ``events`` in order; returns ``(decided, pending)``.
-
-    ``horizon`` is a watermark in epoch seconds: no event at or below it can
-    still arrive, so events up to it are in their final order.  Of those,
-    the unpaired last event of a transaction stays pending while its
-    deadline lies beyond the horizon, since a later event could still match
-    or supersede it.  ``"end"`` (end of input) decides everything; ``None``
-    (no watermark yet) decides nothing.
+    At most one event waits: a pay 5 s, a receipt 3 s, inclusive.
     """
-    # A micro-batch holds about one hour of events, so ids are kept whole
-    # rather than paying the busy-id split's extra jobs on every trigger.
-    if horizon == "end":
-        return ops.reconcile(events, busy_events=None), None
-    if horizon is None:
-        return events.limit(0), events
-    later = events.filter(_after("ts", horizon))
-    out = ops.reconcile(events.filter(~_after("ts", horizon)), busy_events=None)
-    waiting = F.when(F.col("side") == "pay", _after("ts", horizon - ops.PAY_WAIT_S)).otherwise(
-        _after("ts", horizon - ops.RECEIPT_WAIT_S)
-    )
-    out = out.withColumn("_open", F.col("is_last") & F.col("status").startswith("unmatched") & waiting)
-    decided = out.filter(~F.col("_open")).drop("_open")
-    held = out.filter(F.col("_open")).select(*EVENT_COLUMNS)
-    return decided, held.unionByName(later)
+    waiting = None
+    for event in sorted(events, key=lambda e: (e[3], e[0] != "pay", e[1], e[2])):
+        if waiting:
+            due = waiting[3] + (ops.PAY_WAIT_S if waiting[0] == "pay" else ops.RECEIPT_WAIT_S)
+            if due < event[3]:
+                yield waiting, f"unmatched_{waiting[0]}", None
+            elif waiting[0] == event[0]:
+                yield waiting, "superseded", None
+            else:
+                yield waiting, "matched", event
+                yield event, "matched", waiting
+                event = None
+        waiting = event
+    if waiting:
+        yield waiting, f"unmatched_{waiting[0]}", None
+
+
+def settled(events: list[tuple], watermark_s: float) -> tuple[list[tuple], list[tuple]]:
+    """``events`` parted at the last pause that no event above the watermark can fill."""
+    events = sorted(events, key=lambda e: e[3])
+    for i in range(len(events), 0, -1):
+        following = events[i][3] if i < len(events) else None
+        quiet_until = events[i - 1][3] + QUIET_S
+        if quiet_until <= watermark_s + 1 and (following is None or following >= quiet_until):
+            return events[:i], events[i:]
+    return [], events
+
+
+class _Reconciler(StatefulProcessor):
+    """The undecided events of one transaction, decided once a pause has passed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", EVENT_FIELDS)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = [row for part in rows for row in part[["side", "path", "line_no", "ts"]].itertuples(index=False, name=None)]
+        old = [tuple(e) for e in self.waiting.get()] if self.waiting.exists() else []
+        yield from self._move_on(key, old + new, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.waiting.exists():
+            yield from self._move_on(key, [tuple(e) for e in self.waiting.get()], timerValues)
+
+    def close(self) -> None:
+        pass
+
+    def _move_on(self, key, events: list[tuple], timers) -> Iterator[pd.DataFrame]:
+        done, rest = settled(events, timers.getCurrentWatermarkInMs() // 1000)
+        if rest:
+            self.waiting.put(rest)
+            self.handle.registerTimer(min((rest[-1][3] + QUIET_S) * 1000, MAX_MS))
+        else:
+            self.waiting.clear()
+        if done:
+            yield _outcomes(key[0], done)
+
+
+def _outcomes(or_id: str, events: list[tuple]) -> pd.DataFrame:
+    rows = [(*e[:3], or_id, e[3], status, *(partner[1:3] if partner else (None, None))) for e, status, partner in decide(events)]
+    found = pd.DataFrame(rows, columns=[f.split()[0] for f in OUTCOME_FIELDS.split(", ")])
+    return found.astype({"partner_line_no": "Int64"})
 
 
 def start_reconcile(
-    spark: SparkSession,
-    lines: DataFrame,
-    checkpoint: str,
-    disorder_s: int = DISORDER_S,
-    available_now: bool = True,
+    order_lines: DataFrame, receipt_lines: DataFrame, out_dir: str, checkpoint: str, disorder_s: int = DISORDER_S, available_now: bool = True
 ):
-    """Start streaming one-to-one reconciliation on tagged line streams.
+    """Start one-to-one reconciliation on two streams of log lines.
 
-    Decided outcomes, late events and rejected lines are written per batch
-    under ``<checkpoint>/batches``.  Undecided events are state; call
-    :func:`finish_reconcile` after the last input to decide them.
+    Outcomes are written to ``out_dir``, a folder per status.  What the last input leaves
+    undecided is state, which :func:`finish_reconcile` decides.
     """
+    pays, receipts = (_timed(e, "event_time", disorder_s) for e in _events(order_lines, receipt_lines))
+    columns = ["path", "line_no", "or_id", "ts", "event_time"]
+    events = pays.select(F.lit("pay").alias("side"), *columns).unionByName(receipts.select(F.lit("receipt").alias("side"), *columns))
+    decided = events.groupBy("or_id").transformWithStateInPandas(
+        statefulProcessor=_Reconciler(), outputStructType=OUTCOME_FIELDS, outputMode="Append", timeMode="EventTime"
+    )
+    return _start(decided, out_dir, checkpoint, available_now, by=("status",))
 
-    def process(batch: DataFrame, batch_id: int, state: str, maxima: dict) -> DataFrame:
-        s = _Step(spark, batch, batch_id, state, maxima, disorder_s)
-        # New events lie above the watermark, so only waiting ones can be decided.
-        decided, held = _decide(s.pending, s.watermark)
-        records = s.common_records().unionByName(_records(held.unionByName(s.on_time), "pending"))
-        return records if s.watermark is None else records.unionByName(_records(decided, "outcome"))
-
-    return _start(spark, lines, checkpoint, process, available_now)
 
+def finish_reconcile(spark: SparkSession, checkpoint: str, final_dir: str) -> None:
+    """Decide the events that still wait after the last input, and write them to ``final_dir``."""
+    state = spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint)
+    absent = {"user_id": F.lit(None).cast("bigint"), "pay_equipment": F.lit(None).cast("string")}
+    waiting = state.select("key.or_id", "list_element.*").withColumns(absent)
+    outcomes = ops.outcome_rows(ops.reconcile(waiting))
+    outcomes.write.mode("overwrite").partitionBy("status").parquet(final_dir)
 
-def finish_reconcile(spark: SparkSession, checkpoint: str) -> None:
-    """Decide every event still pending after the last input (end of input).
 
-    The outcomes are one more batch, numbered after all that a stream can have.
-    Running this again, also after more input, writes that batch anew from the
-    events that are pending then.
-    """
-    state = f"{checkpoint}/batches"
-    every = spark.read.schema(STORED_SCHEMA + ", batch_id int, kind string, status string").parquet(state)
-    last = every.filter(F.col(B.BATCH_COLUMN) < FINAL_BATCH).agg(F.max(B.BATCH_COLUMN)).first()[0]
-    pending = _stored_batch(spark, state, last).filter(F.col("kind") == "pending")
-    decided, _ = _decide(pending.select(*EVENT_COLUMNS), "end")
-    marker = _records(spark.createDataFrame([("end",)], "reason string"), "end")
-    B.write_batch(_records(decided, "outcome").unionByName(marker), state, FINAL_BATCH, partition_by=PARTITIONS)
-
-
-def read_records(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame:
-    """Rows of one kind written by every batch of a payment stream."""
-    df = spark.read.schema(STORED_SCHEMA + ", batch_id int, kind string, status string").parquet(
-        f"{checkpoint}/batches"
-    )
-    return df.filter((F.col("kind") == kind) & (F.col(B.BATCH_COLUMN) >= 0))
+def outcomes_output(spark: SparkSession, out_dir: str, final_dir: str | None = None) -> DataFrame:
+    """Outcomes that a reconciliation stream has written, with those of its end."""
+    folders = [out_dir, *([final_dir] if final_dir else [])]
+    parts = [spark.read.schema(OUTCOME_FIELDS).parquet(f).select(*ops.OUTCOME_COLUMNS) for f in folders]
+    return parts[0].unionByName(parts[1]) if final_dir else parts[0]
 
 
-def pairs_output(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return read_records(spark, checkpoint, "pair").select(*ops.PAIR_COLUMNS)
+def late_dropped(query) -> int:
+    """Late events that a stream dropped, over the triggers whose progress Spark remembers."""
+    return sum(o["numRowsDroppedByWatermark"] for p in query.recentProgress for o in p["stateOperators"])
 
 
-def late_output(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return read_records(spark, checkpoint, "late").select("side", "path", "line_no", "ts", "watermark")
+METRIC_FIELDS = "trigger long, side string, watermark long, events long, late_events long, needed_disorder decimal(20,0), greatest_ts long"
 
 
-def outcomes_output(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return read_records(spark, checkpoint, "outcome").select(*ops.OUTCOME_COLUMNS)
-
+def start_late_metrics(
+    order_lines: DataFrame, receipt_lines: DataFrame, out_dir: str, checkpoint: str, disorder_s: int = DISORDER_S, available_now: bool = True
+):
+    """Start counting, per trigger and log, the events that come late, to size the allowed disorder.
 
-def rejects_output(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return read_records(spark, checkpoint, "reject").select("log", "path", "line_no", "reason", "line")
+    The counts are observed while Spark reads a trigger's lines, so nothing is shuffled or
+    kept.  Only each log's greatest time so far goes from trigger to trigger, in the rows
+    written for them.
+    """
+    spark = order_lines.sparkSession
+    orders, receipts = ops.parse_order_lines(order_lines), ops.parse_receipt_lines(receipt_lines)
+    pay_ts = F.when(F.col("reject_reason").isNull() & (F.col("action") == "pay"), F.col("ts"))
+    lines = orders.select(F.lit("pay").alias("side"), pay_ts.alias("ts")).unionByName(
+        receipts.select(F.lit("receipt").alias("side"), F.when(F.col("reject_reason").isNull(), F.col("ts")).alias("ts"))
+    )
+    sides = ("pay", "receipt")
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        before = dict.fromkeys(sides)
+        if batch_id:
+            last = spark.read.schema(METRIC_FIELDS).parquet(B.batch_path(out_dir, batch_id - 1))
+            before |= {r["side"]: r["greatest_ts"] for r in last.collect()}  # a row per log
+        known = None not in before.values()
+        undelayed = min(before.values()) if known else None
+        late = F.col("ts") <= F.lit(undelayed - disorder_s) if known else F.lit(False)
+        seen, metrics = Observation(), []
+        for s in sides:
+            mine = F.when(F.col("side") == s, F.col("ts"))
+            metrics += [
+                F.count_if(F.col("side") == s).alias(f"{s}_lines"), F.count(mine).alias(f"{s}_events"),
+                F.count_if((F.col("side") == s) & late).alias(f"{s}_late"), F.min(mine).alias(f"{s}_first"), F.max(mine).alias(f"{s}_last"),
+            ]
+        batch.observe(seen, *metrics).write.format("noop").mode("overwrite").save()
+        found, rows = seen.get, []
+        for s in sides:
+            first, greatest = found[f"{s}_first"], max((t for t in (before[s], found[f"{s}_last"]) if t is not None), default=None)
+            needed = max(0, undelayed - first + 1) if known and first is not None else 0
+            here = batch_id + 1 if found[f"{s}_lines"] else None  # a log without a file only hands on its greatest time
+            rows.append((here, s, undelayed - disorder_s if known else None, found[f"{s}_events"], found[f"{s}_late"], Decimal(needed), greatest))
+        B.write_batch(spark.createDataFrame(rows, METRIC_FIELDS).coalesce(1), out_dir, batch_id)
+
+    writer = lines.writeStream.foreachBatch(measure).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def late_metrics_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``trigger, side, watermark, events, late_events, needed_disorder``: a row per file read."""
+    rows = B.read_batches(spark, out_dir, METRIC_FIELDS).filter(F.col("trigger").isNotNull())
+    return rows.drop("greatest_ts", B.BATCH_COLUMN)

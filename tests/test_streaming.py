@@ -2,6 +2,7 @@
 and restart between two halves of the input."""
 
 import os
+import random
 import tempfile
 import time
 
@@ -61,17 +62,16 @@ def _batch_inputs(spark):
 
 
 def _run(spark, start):
+    """Run a stream on the first two files of each log, then on the rest, from its checkpoint."""
     root = tempfile.mkdtemp(prefix="pay-stream-")
-    src, cp = os.path.join(root, "src"), os.path.join(root, "cp")
+    src = os.path.join(root, "src")
     for o1, o2, r1, r2 in ((0, 2, 0, 2), (2, len(ORDER_FILES), 2, len(RECEIPT_FILES))):
         _write(src, "order_log", ORDER_FILES, o1, o2)
         _write(src, "receipt_log", RECEIPT_FILES, r1, r2)
-        lines = SP.tagged_lines(
-            line_source.stream_lines(spark, os.path.join(src, "order_log"), "order_log"),
-            line_source.stream_lines(spark, os.path.join(src, "receipt_log"), "receipt_log"),
-        )
-        start(spark, lines, cp).awaitTermination()
-    return cp
+        lines = [line_source.stream_lines(spark, os.path.join(src, log), log) for log in ("order_log", "receipt_log")]
+        query = start(*lines, f"{root}/out", f"{root}/cp")
+        query.awaitTermination()
+    return root, query
 
 
 def test_late_events_batch(spark):
@@ -87,29 +87,59 @@ def test_late_events_batch(spark):
     ]
 
 
-def test_interval_join_stream_equals_batch(spark):
+def _on_time(spark):
     p, r, late = _batch_inputs(spark)
-    cp = _run(spark, SP.start_interval_join)
-    on_p = p.join(late.filter("side = 'pay'").select("path", "line_no"), ["path", "line_no"], "left_anti")
-    on_r = r.join(late.filter("side = 'receipt'").select("path", "line_no"), ["path", "line_no"], "left_anti")
-    assert rows(SP.pairs_output(spark, cp)) == rows(ops.interval_join(on_p, on_r))
-    assert rows(SP.late_output(spark, cp)) == rows(late)
-    assert [x.reason for x in SP.rejects_output(spark, cp).collect()] == ["too_few_fields"]
+    dropped = {s: late.filter(F.col("side") == s).select("path", "line_no") for s in ("pay", "receipt")}
+    return [df.join(dropped[s], ["path", "line_no"], "left_anti") for s, df in (("pay", p), ("receipt", r))]
+
+
+def test_interval_join_stream_equals_batch(spark):
+    root, query = _run(spark, SP.start_interval_join)
+    assert rows(spark.read.parquet(f"{root}/out").select(*ops.PAIR_COLUMNS)) == rows(ops.interval_join(*_on_time(spark)))
+    assert SP.late_dropped(query) == 2  # those of the second run
+
+
+def test_unparsable_lines_are_quarantined(spark):
+    root, _ = _run(spark, SP.start_rejects)
+    assert [x.reason for x in spark.read.parquet(f"{root}/out").collect()] == ["too_few_fields"]
 
 
 def test_reconcile_stream_equals_batch(spark):
-    p, r, late = _batch_inputs(spark)
-    cp = _run(spark, SP.start_reconcile)
-    SP.finish_reconcile(spark, cp)
-    SP.finish_reconcile(spark, cp)
-    on_p = p.join(late.filter("side = 'pay'").select("path", "line_no"), ["path", "line_no"], "left_anti")
-    on_r = r.join(late.filter("side = 'receipt'").select("path", "line_no"), ["path", "line_no"], "left_anti")
-    expect = ops.outcome_rows(ops.reconcile(ops.payment_events(on_p, on_r)))
-    got = SP.outcomes_output(spark, cp)
-    assert rows(got) == rows(expect)
-    statuses = {x.status for x in got.collect()}
-    assert {"matched", "superseded", "unmatched_pay", "unmatched_receipt"} <= statuses
-    assert got.filter(F.col("status") == "matched").count() % 2 == 0
+    root, query = _run(spark, SP.start_reconcile)
+    assert SP.late_dropped(query) == 2
+    early = SP.outcomes_output(spark, f"{root}/out").count()
+    for _ in range(2):
+        SP.finish_reconcile(spark, f"{root}/cp", f"{root}/final")
+    expect = ops.outcome_rows(ops.reconcile(ops.payment_events(*_on_time(spark))))
+    got = SP.outcomes_output(spark, f"{root}/out", f"{root}/final")
+    assert 0 < early < got.count() and rows(got) == rows(expect)
+    assert {x.status for x in got.collect()} == {"matched", "superseded", "unmatched_pay", "unmatched_receipt"}
+
+
+def test_decisions_equal_batch_wherever_events_are_parted(spark):
+    rng = random.Random(7)
+    events = [(rng.choice(["pay", "receipt"]), "f", i, rng.randrange(60)) for i in range(40)]
+    table = spark.createDataFrame([(*e[:3], "a", e[3], None, None) for e in events], "side string, path string, line_no bigint, or_id string, ts bigint, user_id bigint, pay_equipment string")
+    want = {(r["side"], r["line_no"]): (r["status"], r["partner_line_no"]) for r in ops.reconcile(table).collect()}
+    for watermark in range(-1, 70):
+        done, rest = SP.settled(events, watermark)
+        assert all(e[3] > watermark - SP.QUIET_S for e in rest if not done) or rest == sorted(rest, key=lambda e: e[3])
+        got = {(e[0], e[2]): (status, other and other[2]) for part in (done, rest) for e, status, other in SP.decide(part)}
+        assert got == want
+    assert done and not rest
+
+
+def test_late_metrics_per_trigger(spark):
+    root, _ = _run(spark, SP.start_late_metrics)
+    got = sorted(tuple(r) for r in SP.late_metrics_output(spark, f"{root}/out").collect())
+    # Greatest times before triggers 2 to 5: pays 110, 205, 302, 450, receipts 104, 199, 303, 405.
+    assert got == [
+        (1, "pay", None, 2, 0, 0), (1, "receipt", None, 2, 0, 0),
+        (2, "pay", 103, 3, 1, 10), (2, "receipt", 103, 3, 1, 9),
+        (3, "pay", 198, 3, 1, 2), (3, "receipt", 198, 3, 1, 110),
+        (4, "pay", 301, 2, 0, 0), (4, "receipt", 301, 2, 0, 0),
+        (5, "receipt", 404, 1, 0, 0),
+    ]
 
 
 def test_visitor_stream_with_compaction_equals_batch(spark):
