@@ -34,7 +34,7 @@ DECODED_COLUMNS = [
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def decode(messages: DataFrame, keep_record: bool = False, strict: bool = False) -> DataFrame:
+def decode(messages: DataFrame, keep_record: bool = False, strict: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decode log messages into key fields and one reject reason.
 
     Returns ``partition, offset, timestamp, mid, is_new, ts, kind, page_id,
@@ -44,9 +44,10 @@ def decode(messages: DataFrame, keep_record: bool = False, strict: bool = False)
     not an object), ``no_mid`` (mid missing or null), ``no_ts`` (a new-visitor
     claim without an integer ts), ``no_page`` (a page record with displays but
     no page object).  Rejected rows keep only partition, offset and timestamp.
-    With ``strict`` a rejected message fails the query instead.
+    With ``strict`` a rejected message fails the query instead.  ``extra`` names
+    further columns of ``messages`` to carry along.
     """
-    parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value"))
+    parsed = J.with_parsed(messages.select("partition", "offset", "timestamp", "value", *extra))
     v = F.col("_v")
     fields = J.materialize(
         parsed,
@@ -88,6 +89,7 @@ def decode(messages: DataFrame, keep_record: bool = False, strict: bool = False)
         keep("page_id", "_page_id"),
         keep("n_displays", "_n_displays").cast("int").alias("n_displays"),
         "reject_reason",
+        *extra,
     ]
     if keep_record:
         cols += [F.when(ok, F.col("_v")).alias("_v"), "value"]

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..functions.storage import stored
 from ..operators import payments as ops
 from ..sources import tables
+from ..sources.topics import console
 
 
 def order_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +150,30 @@ def payment_reconcile_job(
     written = spark.read.parquet(f"{out}/outcomes")
     ops.matched_pairs(written).write.mode("overwrite").parquet(f"{out}/pairs")
     return written.select(*ops.OUTCOME_COLUMNS)
+
+
+REPORT_COLUMNS = ["label", *ops.PAIR_COLUMNS]
+
+
+def reconcile_console_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the reconciliation under the labels matched, unmatched pays and unmatched receipts.
+
+    Every record is printed in full.  Returns what was printed.
+    """
+    outcomes = stored(_outcomes(spark, tables_dir), "console-outcomes")
+    pay = {"pay_ts": F.col("ts"), "pay_path": F.col("path"), "pay_line_no": F.col("line_no")}
+    receipt = {"receipt_ts": F.col("ts"), "receipt_path": F.col("path"), "receipt_line_no": F.col("line_no")}
+    alone = lambda status, own: outcomes.filter(F.col("status") == status).select(
+        "or_id", "user_id", "pay_equipment", *[c.alias(n) for n, c in own.items()]
+    )
+    parts = {
+        "matched": ops.matched_pairs(outcomes),
+        "unmatched pays": alone("unmatched_pay", pay),
+        "unmatched receipts": alone("unmatched_receipt", receipt),
+    }
+    report = None
+    for label, rows in parts.items():
+        console(rows, label)
+        rows = rows.withColumn("label", F.lit(label))
+        report = rows if report is None else report.unionByName(rows, allowMissingColumns=True)
+    return report.select(*REPORT_COLUMNS)

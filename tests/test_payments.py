@@ -2,6 +2,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shopwire.operators import payments as ops
 from shopwire.plans import payments as plans
@@ -308,3 +309,17 @@ def test_extreme_times_do_not_fail(spark):
     out = ops.reconcile(ops.payment_events(p, r)).collect()
     assert len(out) == 5
     assert ops.daily_summary(ops.reconcile(ops.payment_events(p, r))).count() >= 1
+
+
+def test_console_report_prints_every_record(spark, sf001, capsys):
+    report = plans.reconcile_console_report(spark, sf001)
+    printed = capsys.readouterr().out.splitlines()
+    outcomes = plans.reconcile_outcomes(spark, sf001)
+    count = lambda status: outcomes.filter(F.col("status") == status).count()
+    labels = {"matched": count("matched") // 2, "unmatched pays": count("unmatched_pay"), "unmatched receipts": count("unmatched_receipt")}
+    assert {k: sum(line.startswith(k + ": ") for line in printed) for k in labels} == labels
+    assert {r["label"]: r["count"] for r in report.groupBy("label").count().collect()} == {k: n for k, n in labels.items() if n}
+    pairs = report.filter("label = 'matched'").drop("label")
+    assert rows(pairs) == rows(plans.pay_matched(spark, sf001))
+    for r in report.collect():
+        assert any(all(str(v) in line for v in r if v is not None and v != r["label"]) for line in printed)

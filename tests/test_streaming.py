@@ -142,7 +142,7 @@ def test_late_metrics_per_trigger(spark):
     ]
 
 
-def test_visitor_stream_with_compaction_equals_batch(spark):
+def test_log_streams_equal_batch_after_restarts(spark):
     import json as _json
 
     from shopwire.operators import logs as log_ops
@@ -175,17 +175,44 @@ def test_visitor_stream_with_compaction_equals_batch(spark):
         df.select("partition", "offset", F.to_timestamp("t").alias("timestamp"), "topic", "value").coalesce(1).write.parquet(
             os.path.join(src, f"part-{k}")
         )
-    for k in range(len(files)):
-        folder = os.path.join(src, f"part-{k}")
-        for f in os.listdir(folder):
-            os.utime(os.path.join(folder, f), (time.time() - 100 + k, time.time() - 100 + k))
-    q = stream_logs.start_new_visitor_repair(
-        spark, topics.file_topic(spark, os.path.join(src, "*")), out, cp, compact_every=2
-    )
-    q.awaitTermination()
+    sink = topics.FolderSink(os.path.join(root, "topics"))
+    for k in range(len(files)):  # one file after the other, each in a run of its own
+        arrived = os.path.join(root, "arrived")
+        os.makedirs(arrived, exist_ok=True)
+        os.rename(os.path.join(src, f"part-{k}"), os.path.join(arrived, f"part-{k}"))
+        source = lambda: topics.file_topic(spark, os.path.join(arrived, "*"))
+        stream_logs.start_new_visitor_repair(source(), out, cp).awaitTermination()
+        stream_logs.start_log_cleaning(source(), f"{out}-cleaning", f"{cp}-cleaning", sink=sink).awaitTermination()
     batch = spark.createDataFrame(all_rows, "partition int, offset bigint, t string, topic string, value string").select(
         "partition", "offset", F.to_timestamp("t").alias("timestamp"), "topic", "value"
     )
-    expect = log_ops.repaired_rows(log_ops.repair_new_visitor(log_ops.decode(batch, keep_record=True)))
-    assert rows(stream_logs.repaired_output(spark, out)) == rows(expect)
-    assert os.path.isdir(os.path.join(cp, "first_days_compacted", "upto=4"))
+    repaired = log_ops.repair_new_visitor(log_ops.decode(batch, keep_record=True))
+    assert rows(spark.read.parquet(out)) == rows(log_ops.repaired_rows(repaired))
+    assert rows(sink.messages(spark)) == rows(log_ops.topic_records(repaired).select("topic", "value"))
+
+
+def test_a_delivered_batch_is_not_sent_again(spark, tmp_path, monkeypatch):
+    from shopwire.sources import topics
+
+    sent = []
+
+    class Writer:
+        def __init__(self, rows):
+            self.rows = rows
+
+        def save(self):
+            if len(sent) == 1:
+                sent.append("broken")
+                raise OSError("connection lost")
+            sent.append([(r["topic"], r["value"], bytes(r["headers"][0]["value"])) for r in self.rows.collect()])
+
+    monkeypatch.setattr(topics.KafkaSink, "_writer", lambda self, rows: Writer(rows))
+    sink = topics.KafkaSink("nowhere:9092", f"{tmp_path}/delivered")
+    message = spark.createDataFrame([("t", "{}")], "topic string, value string")
+    sink.deliver(message, "logs", 0)
+    sink.deliver(message, "logs", 0)
+    try:
+        sink.deliver(message, "logs", 1)
+    except OSError:
+        sink.deliver(message, "logs", 1)
+    assert sent == [[("t", "{}", b"logs-0")], "broken", [("t", "{}", b"logs-1")]]
