@@ -6,133 +6,157 @@ same words.  Two lines match if the Jaccard similarity of their token sets is at
 least 0.8, and a line is removed if any earlier line, in order of (doc_id, line
 number), matches it.
 
-The join is exact.  Tokens are ordered by rarity, and two matching lines share
-one of the first few tokens in that order (prefix filter).  Pairs whose sizes or
-positions rule out the needed overlap are dropped (length and positional
-filters), and the others are verified on their whole sets.  A line is first
-compared with the earliest line that shares a token, which settles copies in
-linear time; only lines that this leaves open meet the rest of their groups.
+The join is exact.  Lines with equal sets are settled by one aggregation.  For the
+rest, two lines that match share one of the first fifth of their tokens in whatever
+order the tokens are put (prefix filter).  Taken in order of their hashes, this finds
+the few lines that share such a token with a different line at all; most tokens stand
+in one line only.  The tokens of these lines are counted exactly and ordered by rarity,
+so that passages shared by many lines come last.  Pairs of lines with a common token in
+the first fifth of that order are dropped if sizes or positions rule out the needed
+overlap (length and positional filters), and the others are verified on their whole
+sets.  A line is first compared with the earliest line that shares a token, which
+settles near copies in linear time; only lines that this leaves open meet the rest of
+their groups.
 
 Defined cases: lines without words are kept, as they have no token; a null text
 stays null; a text whose lines all go becomes empty, and no document is dropped;
-rows that repeat a doc_id are one document with one text; other columns pass
-through.
+rows that repeat a doc_id are one document with one text; documents without a doc_id
+stay as they are; other columns pass through.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwire.llm.common import SPACES, stored
+from shopwire.llm.common import stored
+from shopwire.llm.line_tokens import chunks, line_tokens
 
 TOKEN_WORDS = 5
 SIMILARITY = 0.8
-# Frequencies are counted per hash bucket, so that their table has a fixed size.
-BUCKET_BITS = 16
-
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, hashes): hashes of each line's runs of five words, or of all words if they are fewer.
 
-    A column ``only`` names the lines to read; without it all are read.
-    """
-    only = "only" in docs.columns
-    lines = docs.select("doc_id", *["only"] * only, F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
-    if only:
-        lines = lines.filter(F.array_contains("only", F.col("line_no")))
-    words = F.array_remove(F.split(F.lower("_line"), SPACES), "")
-    lines = lines.select("doc_id", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("_h"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_h") - TOKEN_WORDS, F.lit(0)))
-    # Places after the last word are null, which leaves a hash as it is.
-    hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get("_h", i + k) for k in range(TOKEN_WORDS))))
-    return lines.filter(F.size("_h") > 0).select("doc_id", "line_no", hashes.alias("hashes"))
+def _prefix(n):
+    """How many of ``n`` ordered tokens must hold one that a match shares."""
+    ceil = np.ceil if isinstance(n, np.ndarray) else F.ceil
+    return n - ceil(n * SIMILARITY - 1e-9) + 1
 
 
-def _bucket(token: Column) -> Column:
-    return F.shiftrightunsigned(token, 64 - BUCKET_BITS).cast("int")
+def _least_overlap(n: Column, m: Column) -> Column:
+    return F.ceil((n + m) * F.lit(SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def common_buckets(docs: DataFrame) -> Column:
-    """How common the tokens of each bucket are: 0 up to the usual, then by powers of two.
+def _lines(docs: DataFrame, whole: bool) -> DataFrame:
+    """(doc_id, line_no, n, set_hash, tokens) of every line with words.
 
-    The counts cover all tokens; their table has one entry per bucket at any size.
+    ``tokens`` are the line's different tokens in order of their values, all of them or
+    only the first fifth.  A column ``only`` names the lines to return; without it all are.
     """
-    counts = _lines(docs).select(F.explode(F.transform("hashes", _bucket)).alias("id")).groupBy("id").count().collect()
-    usual = max(1, sum(r["count"] for r in counts)) >> (BUCKET_BITS - 2)
-    levels = ["0"] * (1 << BUCKET_BITS)
-    for r in counts:
-        levels[r["id"]] = str((r["count"] // max(1, usual)).bit_length())
-    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
-
-
-def _ordered(hashes: Column, levels: Column) -> Column:
-    """Different tokens as longs whose order is that of rarity."""
-    token = lambda h: F.shiftleft(F.get(levels, _bucket(h)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-    return F.sort_array(F.transform(F.array_distinct(hashes), token))
-
-
-def _least_overlap(n: Column, m: Column) -> Column:
-    return F.ceil((n + m) * F.lit(SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    some = "only" in docs.columns
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column(1)]
+            for start, end in chunks(texts):
+                text, line, first, tokens = line_tokens(texts[start:end], TOKEN_WORDS)
+                if not len(first):
+                    continue
+                n = np.diff(first, append=len(tokens))
+                spread = (tokens.view(np.uint64) >> np.uint64(7)) * np.uint64(0xD6E8FEB86659FD93)
+                hashes = np.add.reduceat(spread ^ (spread >> np.uint64(32)), first).view(np.int64)
+                keep = np.ones(len(n), bool)
+                if some:
+                    wanted = batch.column(2).slice(start, end - start).to_pylist()
+                    keep = np.concatenate([np.isin(line[text == i], w) for i, w in enumerate(wanted)])
+                length = np.where(keep, n if whole else _prefix(n), 0).astype(np.int64)
+                inside = np.arange(len(tokens)) - np.repeat(first, n) < np.repeat(length, n)
+                offsets = np.concatenate([[0], np.cumsum(length[keep])]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(text[keep] + start)), pa.array(line[keep].astype(np.int32)), pa.array(n[keep].astype(np.int32)),
+                        pa.array(hashes[keep]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[inside])),
+                    ],
+                    ["doc_id", "line_no", "n", "set_hash", "tokens"],
+                )
+
+    texts = docs.select("doc_id", F.lower("text").alias("text"), *["only"] * some)
+    return texts.mapInArrow(read, "doc_id long, line_no int, n int, set_hash long, tokens array<long>")
+
+
+def _sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line, n, tokens): whole token sets of some lines (doc_id, line_no)."""
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("only"))
+    sets = _lines(docs.join(wanted, "doc_id"), whole=True)
+    # A repeated document gives its lines once.
+    return sets.groupBy(F.struct("doc_id", "line_no").alias("line")).agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
+
+
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """(line, n, pos, token): the first fifth of each line's tokens, the rarest first, without those of one line only."""
+    each = sets.select("line", "n", F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count("*").alias("lines"))
+    place = F.row_number().over(Window.partitionBy("line").orderBy("lines", "token")) - 1
+    ranked = each.join(counts, "token").withColumn("pos", place)
+    return ranked.filter((F.col("pos") < _prefix(F.col("n"))) & (F.col("lines") > 1)).select("line", "n", "pos", "token")
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
     """Length and positional filters on pairs of (n, pos) and first.(n, pos)."""
     n, m = F.col("n"), F.col("first.n")
-    most = 1 + F.least(n - F.col("pos"), m - F.col("first.pos")) - 1
+    most = F.least(n - F.col("pos"), m - F.col("first.pos"))
     return pairs.filter((m >= n * SIMILARITY - 1e-9) & (n >= m * SIMILARITY - 1e-9) & (most >= _least_overlap(n, m)))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (line, first) whose whole token sets match."""
-    pairs = stored(pairs.select("line", F.struct("first.doc_id", "first.line_no").alias("first")).distinct(), "lines-pairs")
-    line = pairs.select(F.explode(F.array("line", "first")).alias("line")).select("line.*")
-    wanted = stored(line.groupBy("doc_id").agg(F.collect_set("line_no").alias("only")), "lines-wanted")
-    sets = _lines(docs.select("doc_id", "text").join(wanted, "doc_id"))
-    sets = stored(sets.select(F.struct("doc_id", "line_no").alias("line"), F.array_distinct("hashes").alias("set")), "lines-sets")
-    both = pairs.join(sets, "line").join(sets.select(F.col("line").alias("first"), F.col("set").alias("other")), "first")
-    shared = F.size(F.array_intersect("set", "other"))
-    return both.filter(shared >= _least_overlap(F.size("set"), F.size("other"))).select("line").distinct()
+    pairs = pairs.select("line", F.col("first.line").alias("first")).distinct()
+    both = pairs.join(sets.select("line", "tokens"), "line").join(sets.select(F.col("line").alias("first"), F.col("tokens").alias("other")), "first")
+    shared = F.size(F.array_intersect("tokens", "other"))
+    return both.filter(shared >= _least_overlap(F.size("tokens"), F.size("other"))).select("line").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no) of the lines that an earlier line matches; line numbers start at 0."""
-    levels = common_buckets(docs)
-    lines = _lines(docs).withColumn("tokens", _ordered(F.col("hashes"), levels)).withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1).cast("int"))
-    lines = stored(lines.select("doc_id", "line_no", "n", F.xxhash64("tokens").alias("set_hash"), prefix.alias("prefix")), "lines-prefixes")
-
+    docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    lines = stored(_lines(docs, whole=False), "lines-prefixes")
     line = F.struct("doc_id", "line_no")
-    firsts = stored(lines.groupBy("set_hash", "n").agg(F.min(F.struct("doc_id", "line_no", "prefix")).alias("first")), "lines-distinct")
-    copies = lines.join(firsts.select("set_hash", "n", F.struct("first.doc_id", "first.line_no").alias("first")), ["set_hash", "n"]).filter(line != F.col("first"))
-
-    index = firsts.select("first.doc_id", "first.line_no", "n", F.posexplode("first.prefix").alias("pos", "token"))
-    entry = F.struct("doc_id", "line_no", "n", "pos")
-    # Rare tokens have few lines each.  Those of common buckets may have very many:
-    # their first lines are found by an aggregation and a join that Spark can split.
-    rare, common = index.filter(F.col("token") < F.lit(1 << 56)), index.filter(F.col("token") >= F.lit(1 << 56))
-    whole = Window.partitionBy("token")
-    rare = rare.withColumn("first", F.min(entry).over(whole)).withColumn("lines", F.count("*").over(whole)).filter("lines > 1")
-    heads = common.groupBy("token").agg(F.min(entry).alias("first"), F.count("*").alias("lines")).filter("lines > 1")
-    shared = stored(rare.unionByName(common.join(heads, "token")).withColumn("line", line), "lines-shared")
-
-    later = shared.filter(F.col("line") != F.struct("first.doc_id", "first.line_no"))
-    near = stored(_verified(_possible(later), docs), "lines-near")
+    firsts = lines.groupBy("set_hash", "n").agg(F.min(line).alias("first"), F.count("*").alias("copies"))
+    repeated = firsts.filter("copies > 1").drop("copies")
+    copies = lines.select("doc_id", "line_no", "set_hash", "n").join(repeated, ["set_hash", "n"]).filter(line != F.col("first"))
+
+    # Tokens of lines with different sets, and the lines that have one.  Equal sets share all tokens.
+    token = lines.select(F.explode("tokens").alias("token"), "set_hash")
+    shared = token.groupBy("token").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).filter("a != b").select("token")
+    shared = stored(shared, "lines-tokens")
+    alike = token.join(shared, "token").select("set_hash").distinct()
+    open_lines = lines.join(alike, "set_hash", "left_semi").groupBy("set_hash", "n").agg(F.min(line).alias("first")).select("first.*")
+    sets = stored(_sets(docs, open_lines), "lines-sets")
+
+    index = stored(_by_rarity(sets), "lines-index")
+    entry = F.struct("line", "n", "pos")
+    heads = index.groupBy("token").agg(F.min(entry).alias("first"), F.count("*").alias("lines")).filter("lines > 1")
+    later = stored(index.join(heads, "token").filter(F.col("line") != F.col("first.line")), "lines-shared")
+    near = stored(_verified(_possible(later), sets), "lines-near")
     rest = later.filter("lines > 2").join(near, "line", "left_anti").drop("first")
-    others = later.filter("lines > 2").select("token", entry.alias("first"), F.col("line").alias("_earlier"))
-    near = near.union(_verified(_possible(rest.join(others, "token").filter(F.col("_earlier") < F.col("line"))), docs))
+    others = later.filter("lines > 2").select("token", entry.alias("first"))
+    pairs = _possible(rest.join(others, "token").filter(F.col("first.line") < F.col("line")))
+    near = near.union(_verified(pairs, sets))
     # What matches the first line of its kind takes the line's copies with it, and they are copies already.
     return copies.select("doc_id", "line_no").union(near.select("line.*")).distinct()
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and ``removed``, their numbers from 0."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+def without_repeated_lines(docs: DataFrame, removed: str = "removed") -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``, and the column ``removed``, their numbers from 0."""
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias(removed))
     none = F.array().cast("array<int>")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(removed, i))
     return (
-        docs.drop("removed")
+        docs.drop(removed)
         .join(gone, "doc_id", "left")
-        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("removed", F.coalesce("removed", none))
+        .withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn(removed, F.coalesce(removed, none))
     )

@@ -255,3 +255,40 @@ def test_hidden_digests_are_found_by_larger_sketches(spark):
     frame = spark.createDataFrame(pairs, "pair long, ours array<long>, theirs array<long>")
     got = dict(fingerprints.all_differences(frame).collect())
     assert got == {i: len(set(a) ^ set(b)) for i, a, b in pairs if a != b}
+
+
+def test_lines_of_shared_passages_match_brute_force(spark):
+    """Made-up lines: many near copies of one line, and one passage within lines that differ otherwise."""
+    rng = np.random.default_rng(9)
+    base, passage, texts = words(200, 40).split(), words(25, 41), []
+    for i in range(60):
+        changed = list(base)
+        changed[rng.integers(200)] = f"x{i}"
+        changed[rng.integers(200)] = f"y{i % 7}"
+        texts.append(f"{' '.join(changed)}\n{words(rng.integers(2, 40), 100 + i)} {passage}\n\n{words(3, i % 5)}")
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (3, texts[3])], "doc_id long, text string")
+    lines = []
+    for i, text in enumerate(texts):
+        for k, line in enumerate(text.split("\n")):
+            if w := line.split():
+                lines.append((i, k, set(zip(*(w[j:] for j in range(5)))) or {tuple(w)}))
+    expect = {(i, k) for n, (i, k, s) in enumerate(lines) if any(len(s & o) >= 0.8 * len(s | o) for *_, o in lines[:n])}
+    got = repeated_lines.repeated_lines(docs).collect()
+    assert {tuple(r) for r in got} == expect and len(got) == len(expect) and 70 < len(expect) < 120
+    assert repeated_lines.without_repeated_lines(docs).count() == len(texts) + 2
+
+
+def test_chunks_of_texts_do_not_change_tokens(monkeypatch):
+    from shopwire.llm import line_tokens
+
+    texts = [t.encode() for t in ("a b c d e f\n\n b  a\t", "", "\n", "b a", words(500, 1), "é b c d e")]
+    whole = line_tokens.line_tokens(texts, 5)
+    found = [(int(t), int(n)) for t, n in zip(whole[0], whole[1])]
+    assert found == [(0, 0), (0, 2), (3, 0), (4, 0), (5, 0)]
+    ends = [*whole[2][1:], len(whole[3])]
+    sets = [set(whole[3][a:b].tolist()) for a, b in zip(whole[2], ends)]
+    assert [len(s) for s in sets] == [2, 1, 1, 496, 1] and sets[1] == sets[2]
+    monkeypatch.setattr(line_tokens, "CHUNK_BYTES", 5)
+    assert [b - a for a, b in line_tokens.chunks(texts)] == [1, 2, 1, 1, 1]
+    alone = [line_tokens.line_tokens([t], 5) for t in texts]
+    assert [set(x[3].tolist()) for x in (alone[4], alone[5])] == sets[3:]
