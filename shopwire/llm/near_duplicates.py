@@ -60,14 +60,15 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every document."""
+    """(doc_id, text_hash, fp) of every document."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fp = [text_fingerprint(t if isinstance(t, str) else None, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": np.array(fp, np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fp": np.array(fp, np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(read, "doc_id long, fp long")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInPandas(read, "doc_id long, text_hash long, fp long")
 
 
 def covering_masks(radius: int = RADIUS, level: int = 0) -> list[int]:
@@ -138,14 +139,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     roots = connected_components(near_links(first, radius))
     linked = stored(first.join(roots.withColumnRenamed("node", "fp"), "fp"), "near-linked")
     groups = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_linked = linked.join(groups, "root").select("fp", "component_id")
-    by_fingerprint = first.join(of_linked, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
-    return marked.join(by_fingerprint, "fp").select("doc_id", "fp", "component_id")
+    of_linked = linked.join(groups, "root").select("fp", "component_id", "root")
+    by_fingerprint = first.join(of_linked, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), F.coalesce("component_id", "first").alias("component_id"))
+    return marked.join(by_fingerprint, "fp").select("doc_id", "text_hash", "fp", "root", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The document with the smallest id of each group, one row of it, columns unchanged."""
+    """One document of each group, columns unchanged: that with the smallest id, or without an id if none has one.
+
+    A document is its id and text: repeated rows are one, and texts that share an id are several.
+    """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").withColumn("_turn", turn).filter("_turn = 1").select(*docs.columns)
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("_kept")
+    kept = groups.groupBy("root").agg(best).select("_kept")
+    mine = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("_document").eqNullSafe(F.struct("_kept.doc_id", "_kept.text_hash"))
+    turn = F.row_number().over(Window.partitionBy("_document").orderBy(F.lit(0)))
+    left = docs.withColumn("_document", mine).join(kept, same, "left_semi")
+    return left.withColumn("_turn", turn).filter("_turn = 1").select(*docs.columns)

@@ -38,6 +38,8 @@ from shopwire.llm.line_tokens import chunks, line_tokens
 
 TOKEN_WORDS = 5
 SIMILARITY = 0.8
+# Up to so many tokens (32 MB) are sent to all tasks instead of moving all lines' tokens to them.
+BROADCAST_TOKENS = 4_000_000
 
 
 def _prefix(n):
@@ -88,20 +90,24 @@ def _lines(docs: DataFrame, whole: bool) -> DataFrame:
 
 
 def _sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line, n, tokens): whole token sets of some lines (doc_id, line_no)."""
-    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("only"))
-    sets = _lines(docs.join(wanted, "doc_id"), whole=True)
-    # A repeated document gives its lines once.
-    return sets.groupBy(F.struct("doc_id", "line_no").alias("line")).agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
+    """(line, n, tokens): whole token sets of some lines (doc_id, line_no); a repeated document gives its lines again."""
+    wanted = stored(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("only")), "lines-wanted")
+    return _lines(docs.join(wanted, "doc_id"), whole=True).select(F.struct("doc_id", "line_no").alias("line"), "n", "tokens")
 
 
 def _by_rarity(sets: DataFrame) -> DataFrame:
-    """(line, n, pos, token): the first fifth of each line's tokens, the rarest first, without those of one line only."""
-    each = sets.select("line", "n", F.explode("tokens").alias("token"))
-    counts = each.groupBy("token").agg(F.count("*").alias("lines"))
-    place = F.row_number().over(Window.partitionBy("line").orderBy("lines", "token")) - 1
-    ranked = each.join(counts, "token").withColumn("pos", place)
-    return ranked.filter((F.col("pos") < _prefix(F.col("n"))) & (F.col("lines") > 1)).select("line", "n", "pos", "token")
+    """(line, n, pos, token): the first fifth of each line's tokens, the rarest first, without those of one line only.
+
+    A match shares four fifths of a line's tokens, so lines with more tokens of their own are left out.
+    """
+    each = sets.select("id", "n", F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count("*").alias("lines")).filter("lines > 1")
+    mine = Window.partitionBy("id")
+    shared = each.join(counts, "token").withColumn("shared", F.count("*").over(mine)).filter(F.col("shared") >= F.col("n") * SIMILARITY - 1e-9)
+    # Tokens of this line alone come first, and share nothing.
+    place = F.col("n") - F.col("shared") + F.row_number().over(mine.orderBy("lines", "token")) - 1
+    ranked = shared.withColumn("pos", place).filter(F.col("pos") < _prefix(F.col("n")))
+    return ranked.join(sets.select("id", "line"), "id").select("line", "n", "pos", "token").distinct()
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -127,14 +133,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = lines.groupBy("set_hash", "n").agg(F.min(line).alias("first"), F.count("*").alias("copies"))
     repeated = firsts.filter("copies > 1").drop("copies")
     copies = lines.select("doc_id", "line_no", "set_hash", "n").join(repeated, ["set_hash", "n"]).filter(line != F.col("first"))
+    copies = stored(copies.select("doc_id", "line_no").distinct(), "lines-copies")
 
-    # Tokens of lines with different sets, and the lines that have one.  Equal sets share all tokens.
-    token = lines.select(F.explode("tokens").alias("token"), "set_hash")
-    shared = token.groupBy("token").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).filter("a != b").select("token")
-    shared = stored(shared, "lines-tokens")
-    alike = token.join(shared, "token").select("set_hash").distinct()
-    open_lines = lines.join(alike, "set_hash", "left_semi").groupBy("set_hash", "n").agg(F.min(line).alias("first")).select("first.*")
-    sets = stored(_sets(docs, open_lines), "lines-sets")
+    # Lines of different sets that share a token with another one.
+    different = lines.join(copies, ["doc_id", "line_no"], "left_anti").select("doc_id", "line_no", F.explode("tokens").alias("token"))
+    shared = stored(different.groupBy("token").agg(F.count("*").alias("lines")).filter("lines > 1").select("token"), "lines-tokens")
+    if shared.count() <= BROADCAST_TOKENS:
+        shared = F.broadcast(shared)
+    open_lines = different.join(shared, "token", "left_semi").select("doc_id", "line_no").distinct()
+    sets = stored(_sets(docs, open_lines).withColumn("id", F.monotonically_increasing_id()), "lines-sets")
 
     index = stored(_by_rarity(sets), "lines-index")
     entry = F.struct("line", "n", "pos")
@@ -146,7 +153,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = _possible(rest.join(others, "token").filter(F.col("first.line") < F.col("line")))
     near = near.union(_verified(pairs, sets))
     # What matches the first line of its kind takes the line's copies with it, and they are copies already.
-    return copies.select("doc_id", "line_no").union(near.select("line.*")).distinct()
+    return copies.union(near.select("line.*")).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, removed: str = "removed") -> DataFrame:
