@@ -107,7 +107,7 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     # Tokens of this line alone come first, and share nothing.
     place = F.col("n") - F.col("shared") + F.row_number().over(mine.orderBy("lines", "token")) - 1
     ranked = shared.withColumn("pos", place).filter(F.col("pos") < _prefix(F.col("n")))
-    return ranked.join(sets.select("id", "line"), "id").select("line", "n", "pos", "token").distinct()
+    return ranked.join(sets.select("id", "line"), "id").select("line", "n", "pos", "token")
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
