@@ -17,12 +17,9 @@ than doc_id and text are ignored.
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,72 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.llm.common import stored, with_rank
+from shopwire.llm.token_ids import encoder
 
 CAPACITY = 4096
 END_TOKEN = 1
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Token ids of this many different chunks of text are remembered per worker.
-REMEMBERED = 2_000_000
-STOPS = (".", ",")
-
-
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str):
-    """A function from texts to their token ids, each as little-endian 32-bit bytes.
-
-    A vocabulary that marks word ends has no tokens across blanks, so the ids of
-    each chunk between blanks are worked out once.  New words are encoded
-    together and parted after the tokens that end a word.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def plain(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
-    if not suffix:
-        return plain
-    vocabulary = tokenizer.get_vocab()
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-    known: dict[str, bytes] = {}
-
-    def letters(chunk: str) -> bool:
-        """Whether a chunk is one word, whose ids are those of its lower case."""
-        return chunk.isalpha() and (chunk.isascii() or chunk.lower().isalpha() and "Σ" not in chunk)
-
-    def learn(chunks: set[str]) -> None:
-        stopped = {c for c in chunks if c[-1:] in STOPS and letters(c[:-1])}
-        alone = {c for c in chunks if letters(c)}
-        words = list({c.lower() for c in alone}.union(c[:-1].lower() for c in stopped) - known.keys())
-        for i in range(0, len(words), 10_000):
-            part = words[i : i + 10_000]
-            ids = np.frombuffer(plain([" ".join(part)])[0], "<u4")
-            ends = [0, *(np.flatnonzero(ends_word[ids]) + 1).tolist()]
-            raw = ids.tobytes()
-            found = [raw[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
-            known.update(zip(part, found if len(found) == len(part) else plain(part), strict=True))
-        rest = [*STOPS, *(chunks - stopped - alone)]
-        known.update(zip(rest, plain(rest), strict=True))
-        known.update([(c, known[c.lower()]) for c in alone])
-        known.update([(c, known[c[:-1].lower()] + known[c[-1]]) for c in stopped])
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), 256):
-            parts = [t.replace("\n", " ").split(" ") for t in texts[i : i + 256]]
-            new = set().union(*parts) - known.keys()
-            if new:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = set().union(*parts)
-                learn(new)
-            for chunks in parts:
-                yield b"".join(map(known.__getitem__, chunks))
-
-    return encode
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -104,7 +40,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
         tokenizer_json = f.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(tokenizer_json)
+        encode = encoder(tokenizer_json)
         end, size = np.array([END_TOKEN], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows = []
