@@ -9,8 +9,10 @@ of two texts subtract: what both share cancels out.  A cell left with one digest
 gives it away, which frees that digest's other cells in turn, until all digests
 that differ are known.  If some stay hidden, the two texts get larger sketches.
 
-The fingerprint to store is the smallest sketch, two cells a table.  Likeness is
-the share of both texts' paragraphs that they have in common.
+A fingerprint to store is such a sketch, with two cells a table unless more are asked
+for.  Two stored ones of the same size are enough to learn the digests that differ, about
+as many as they have cells; ``hidden`` tells when there are more.  Likeness is the share
+of both texts' paragraphs that they have in common.
 
 Every text is shuffled once, to meet the next document.  Cells of a document stay
 in its partition for all steps of the recovery.
@@ -69,26 +71,41 @@ def _cell(digest: Column, table: int, cells: Column) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(table), cells), cells)
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest sketch's digests as hexadecimal digits."""
+def _hex(number: Column) -> Column:
+    return F.lpad(F.hex(number), 16, "0")
+
+
+def fingerprint(digests: Column, cells: int = SMALLEST) -> Column:
+    """A sketch as bytes: each cell's count (4 bytes), digests (8) and check hashes (8), table by table."""
+    zero = F.lit(0).cast("long")
+    none = F.struct(zero.alias("n"), zero.alias("digest"), zero.alias("check"))
 
     def held(table: int, cell: int) -> Column:
-        here = lambda d: F.when(_cell(d, table, F.lit(SMALLEST).cast("long")) == cell, d).otherwise(F.lit(0).cast("long"))
-        return F.aggregate(digests, F.lit(0).cast("long"), lambda kept, d: kept.bitwiseXOR(here(d)))
+        def add(kept: Column, d: Column) -> Column:
+            more = F.struct(
+                (kept["n"] + 1).alias("n"), kept["digest"].bitwiseXOR(d).alias("digest"), kept["check"].bitwiseXOR(F.xxhash64(d)).alias("check")
+            )
+            return F.when(_cell(d, table, F.lit(cells).cast("long")) == cell, more).otherwise(kept)
+
+        return F.aggregate(digests, none, add, lambda c: F.concat(F.right(_hex(c["n"]), F.lit(8)), _hex(c["digest"]), _hex(c["check"])))
 
-    return F.lower(F.concat(*(F.lpad(F.hex(held(t, c)), 16, "0") for t in range(TABLES) for c in range(SMALLEST))))
+    return F.unhex(F.concat(*(held(t, c) for t in range(TABLES) for c in range(cells))))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the document that follows by descending doc_id; after the last comes the first.
 
-    Documents are dealt to ranges of ids.  The first document of a range is also
-    copied to the range before it, where it follows the last one.
+    Documents are dealt to ranges of ids that hold about equally many.  The first document
+    of a range is also copied to the range before it, where it follows the last one.
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    part = F.coalesce(F.floor((F.col("doc_id").cast("decimal(20,0)") - (low or 0)) / width).cast("long"), F.lit(-1).cast("long"))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares, 100 * ranges)).first()[0] or []
+    bounds = F.split(F.lit(",".join(map(str, sorted(set(bounds))))), ",").try_cast("array<long>")
+    # Binary search for the number of bounds up to the id.
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(ranges.bit_length()))))
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    part = F.when(F.col("doc_id").isNull(), -1).otherwise(below).cast("long")
     down = Window.orderBy(F.desc("_part"))  # as many rows as there are ranges
     firsts = docs.groupBy(part.alias("_part")).agg(F.max("doc_id").alias("_first"))
     firsts = firsts.select("_first", F.coalesce(F.lag("_part").over(down), F.min("_part").over(Window.partitionBy())).alias("_before"))
@@ -101,7 +118,44 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     return dealt.select("*", *following).filter(~F.col("_copy")).drop("_part", "_copy")
 
 
-def differences(pairs: DataFrame, growth: int = 1) -> DataFrame:
+def _entry(table: int, digest: Column, n: Column) -> Column:
+    """What a digest adds to its cell in one of the tables."""
+    place = _cell(digest, table, F.col("cells"))
+    return F.struct(F.lit(table).alias("table"), place.alias("cell"), n.alias("n"), digest.alias("digest"), F.xxhash64(digest).alias("check"))
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    sums = F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")
+    return entries.groupBy("pair", "cells", "table", "cell").agg(*sums).filter("n != 0 or digest != 0")
+
+
+def _peeled(entries: DataFrame, named: bool) -> DataFrame:
+    """(pair, differing, hidden) of the sum of rows (pair, cells, table, cell, n, digest, check).
+
+    ``named`` adds the recovered digests, ``only_ours`` and ``only_theirs``.
+    """
+    zero = F.lit(0).cast("long")
+    # Recovered digests form a table of their own: one cell for each, or one that counts them all.
+    kept = (F.col("digest"), F.col("n"), F.col("digest")) if named else (zero, F.lit(1).cast("long"), zero)
+    found = F.struct(F.lit(TABLES).alias("table"), *(c.alias(name) for c, name in zip(kept, ("cell", "n", "digest"))), zero.alias("check"))
+
+    def recovered(sketch: DataFrame, table: int) -> DataFrame:
+        """Take digests that are alone in a cell of ``table`` out of the other tables, and keep them."""
+        alone = (F.col("table") == table) & (F.abs("n") == 1) & (F.xxhash64("digest") == F.col("check"))
+        others = [_entry(t, F.col("digest"), -F.col("n")) for t in range(TABLES) if t != table]
+        same = F.struct("table", "cell", "n", "digest", "check")
+        return _summed(sketch.select("pair", "cells", F.inline(F.when(alone, F.array(found, *others)).otherwise(F.array(same)))))
+
+    sketch = reduce(recovered, [step % TABLES for step in range(STEPS)], _summed(entries))
+    counted = F.col("table") == TABLES
+    digests = [
+        F.collect_list(F.when(counted & (F.col("n") == sign), F.col("digest"))).alias(name) for sign, name in ((1, "only_ours"), (-1, "only_theirs"))
+    ]
+    differing = F.sum(F.when(counted, F.abs("n")).otherwise(0)).alias("differing")
+    return sketch.groupBy("pair").agg(differing, F.count_if(~counted).alias("hidden"), *digests * named)
+
+
+def differences(pairs: DataFrame, growth: int = 1, named: bool = False) -> DataFrame:
     """(pair, differing, hidden) of rows (pair, ours, theirs): digests recovered, and cells that still hide some.
 
     ``pairs`` should be partitioned by ``pair``; no step then shuffles.
@@ -110,37 +164,40 @@ def differences(pairs: DataFrame, growth: int = 1) -> DataFrame:
     cells = (F.pow(F.lit(2), F.ceil(F.log2(both * 0.6))).cast("long") * growth).alias("cells")
     signed = lambda side, sign: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(sign).cast("long").alias("n")))
     digests = pairs.select("pair", cells, F.inline(F.concat(signed("ours", 1), signed("theirs", -1))))
+    entries = F.array(*(_entry(t, F.col("digest"), F.col("n")) for t in range(TABLES)))
+    return _peeled(digests.select("pair", "cells", F.inline(entries)), named)
 
-    def entry(table: int, digest: Column, n: Column) -> Column:
-        place = _cell(digest, table, F.col("cells"))
-        return F.struct(F.lit(table).alias("table"), place.alias("cell"), n.alias("n"), digest.alias("digest"), F.xxhash64(digest).alias("check"))
 
-    def summed(entries: DataFrame) -> DataFrame:
-        sums = F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")
-        return entries.groupBy("pair", "cells", "table", "cell").agg(*sums).filter("n != 0 or digest != 0")
+def fingerprint_differences(pairs: DataFrame, cells: int = SMALLEST) -> DataFrame:
+    """Subtract stored fingerprints (pair, ours, theirs): (pair, differing, hidden, only_ours, only_theirs).
 
-    zero = F.lit(0).cast("long")
-    found = F.struct(F.lit(TABLES).alias("table"), zero.alias("cell"), F.lit(1).cast("long").alias("n"), zero.alias("digest"), zero.alias("check"))
+    The digests are complete where ``hidden`` is 0; pairs with equal fingerprints give no row.
+    """
 
-    def recovered(sketch: DataFrame, table: int) -> DataFrame:
-        """Take digests that are alone in a cell of ``table`` out of the other tables, and count them."""
-        alone = (F.col("table") == table) & (F.abs("n") == 1) & (F.xxhash64("digest") == F.col("check"))
-        others = [entry(t, F.col("digest"), -F.col("n")) for t in range(TABLES) if t != table]
-        same = F.struct("table", "cell", "n", "digest", "check")
-        return summed(sketch.select("pair", "cells", F.inline(F.when(alone, F.array(found, *others)).otherwise(F.array(same)))))
+    def read(side: str, sign: int) -> Column:
+        def number(cell: Column, start: int, size: int) -> Column:
+            return F.conv(F.hex(F.substring(F.col(side), cell * 20 + start, F.lit(size))), 16, -10).cast("long")
 
-    sketch = summed(digests.select("pair", "cells", F.inline(F.array(*(entry(t, F.col("digest"), F.col("n")) for t in range(TABLES))))))
-    sketch = reduce(recovered, [step % TABLES for step in range(STEPS)], sketch)
-    counted = F.col("table") == TABLES
-    return sketch.groupBy("pair").agg(F.sum(F.when(counted, F.col("n")).otherwise(0)).alias("differing"), F.count_if(~counted).alias("hidden"))
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(TABLES * cells - 1)),
+            lambda i: F.struct(
+                F.floor(i / cells).cast("int").alias("table"), (i % cells).cast("long").alias("cell"),
+                (number(i, 1, 4) * sign).alias("n"), number(i, 5, 8).alias("digest"), number(i, 13, 8).alias("check"),
+            ),
+        )
 
+    return _peeled(pairs.select("pair", F.lit(cells).cast("long").alias("cells"), F.inline(F.concat(read("ours", 1), read("theirs", -1)))), named=True)
 
-def all_differences(pairs: DataFrame) -> DataFrame:
-    """(pair, differing) of all pairs that differ; those whose digests stay hidden get larger sketches."""
+
+def all_differences(pairs: DataFrame, named: bool = False) -> DataFrame:
+    """(pair, differing) of all pairs that differ; those whose digests stay hidden get larger sketches.
+
+    ``named`` adds the digests, ``only_ours`` and ``only_theirs``.
+    """
     growth, done = 1, []
     while True:
-        tried = stored(differences(pairs.repartition("pair"), growth), "fingerprint-differences")
-        done.append(tried.filter("hidden = 0").select("pair", "differing"))
+        tried = stored(differences(pairs.repartition("pair"), growth, named), "fingerprint-differences")
+        done.append(tried.filter("hidden = 0").drop("hidden"))
         failed = tried.filter("hidden > 0").select("pair")
         if failed.isEmpty():
             return reduce(DataFrame.union, done)
@@ -164,7 +221,7 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
+        F.unhex(F.sha2("edited", 256)).alias("edited_sha256"),
         fingerprint(F.col("digests")).alias("fingerprint"),
         fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
         "digests",
@@ -185,9 +242,7 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     return rows.join(found, "row", "left").select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
+        *(F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")),
         near("_edited", "edited_size").alias("near_edited"),
         near("_next", "next_size").alias("near_next"),
     )

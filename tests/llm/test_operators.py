@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopwire.llm import chat, fingerprints, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeated_lines, repeated_passages, sharding
 
@@ -250,6 +251,36 @@ def test_texts_without_sentence_ends_keep_their_likeness(spark):
         assert len(set(a) & set(b)) > 0.5 * len(a)
 
 
+def test_stored_fingerprints_give_the_paragraphs_that_differ(spark):
+    old = "".join(f"Sentence {i}. " for i in range(50))
+    texts = [(0, old, old.replace("Sentence 7.", "Changed.")), (1, old, old), (2, old, ""), (3, old, old + "One more.")]
+    docs = spark.createDataFrame(texts, "pair long, ours string, theirs string")
+    cuts = docs.select("pair", *(fingerprints.paragraphs(docs[c]).alias(c) for c in ("ours", "theirs")))
+    digest = {p: d for p, d in cuts.select(F.explode(F.array_union("ours", "theirs")).alias("p")).select("p", F.xxhash64("p")).collect()}
+    only = {r["pair"]: [{digest[p] for p in set(a) - set(b)} for a, b in ((r["ours"], r["theirs"]), (r["theirs"], r["ours"]))] for r in cuts.collect()}
+    for cells, complete in ((2, {0, 3}), (64, {0, 2, 3})):
+        marks = docs.select("pair", *(fingerprints.fingerprint(fingerprints.paragraph_digests(docs[c]), cells).alias(c) for c in ("ours", "theirs")))
+        got = {r["pair"]: r for r in fingerprints.fingerprint_differences(marks, cells).collect()}
+        assert set(got) == {0, 2, 3} and {k for k, r in got.items() if not r["hidden"]} == complete
+        assert all([set(got[k]["only_ours"]), set(got[k]["only_theirs"])] == only[k] for k in complete)
+
+
+def test_ids_far_apart_are_dealt_evenly(spark):
+    ids = [*range(1000), 1 << 60, -(1 << 62), None]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    following = fingerprints.with_next(docs, ["text"])
+    order = [str(i) for i in sorted(ids[:-1], reverse=True)] + ["None"]
+    assert {r["text"]: r["next_text"] for r in following.collect()} == dict(zip(order, order[1:] + order[:1]))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        sizes = following.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(sizes) > 1 and sizes.max() < 600
+
+
 def test_hidden_digests_are_found_by_larger_sketches(spark):
     pairs = [(i, list(range(i * 7 + 1)), list(range(i * 3, i * 9 + 2))) for i in range(60)]
     frame = spark.createDataFrame(pairs, "pair long, ours array<long>, theirs array<long>")
