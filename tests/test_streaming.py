@@ -6,9 +6,11 @@ import random
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopwire.operators import payments as ops
+from shopwire.session import settings
 from shopwire.sources import files as line_source
 from shopwire.streaming import payments as SP
 
@@ -32,6 +34,14 @@ RECEIPT_FILES = [
 ]
 
 
+@pytest.fixture
+def default_state_store(spark):
+    """The session has Spark's default state store; streams bring the one that they need."""
+    store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": store}):
+        yield
+
+
 def _write(root, log, files, first, last):
     paths = []
     for k in range(first, last):
@@ -142,7 +152,7 @@ def test_late_metrics_per_trigger(spark):
     ]
 
 
-def test_log_streams_equal_batch_after_restarts(spark):
+def test_log_streams_equal_batch_after_restarts(spark, default_state_store):
     import json as _json
 
     from shopwire.operators import logs as log_ops
