@@ -103,7 +103,7 @@ def _on_time(spark):
     return [df.join(dropped[s], ["path", "line_no"], "left_anti") for s, df in (("pay", p), ("receipt", r))]
 
 
-def test_interval_join_stream_equals_batch(spark):
+def test_interval_join_stream_equals_batch(spark, default_state_store):
     root, query = _run(spark, SP.start_interval_join)
     assert rows(spark.read.parquet(f"{root}/out").select(*ops.PAIR_COLUMNS)) == rows(ops.interval_join(*_on_time(spark)))
     assert SP.late_dropped(query) == 2  # those of the second run
@@ -114,7 +114,7 @@ def test_unparsable_lines_are_quarantined(spark):
     assert [x.reason for x in spark.read.parquet(f"{root}/out").collect()] == ["too_few_fields"]
 
 
-def test_reconcile_stream_equals_batch(spark):
+def test_reconcile_stream_equals_batch(spark, default_state_store):
     root, query = _run(spark, SP.start_reconcile)
     assert SP.late_dropped(query) == 2
     early = SP.outcomes_output(spark, f"{root}/out").count()
