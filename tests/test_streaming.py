@@ -140,7 +140,9 @@ def test_decisions_equal_batch_wherever_events_are_parted(spark):
 
 
 def test_late_metrics_per_trigger(spark):
-    root, _ = _run(spark, SP.start_late_metrics)
+    root, query = _run(spark, SP.start_late_metrics)
+    # Three triggers after the restart, which reads the greatest times written before it.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3 + 1
     got = sorted(tuple(r) for r in SP.late_metrics_output(spark, f"{root}/out").collect())
     # Greatest times before triggers 2 to 5: pays 110, 205, 302, 450, receipts 104, 199, 303, 405.
     assert got == [
