@@ -48,6 +48,16 @@ def test_order_of_reading_does_not_matter(spark, streamed, on_delete, plan):
     assert rows(SC.dims_output(spark, checkpoint, on_delete)) == rows(plan(spark, folder))
 
 
+def test_a_file_of_changes_is_decoded_on_all_cores(spark, sf001, tmp_path, monkeypatch):
+    parts, decode = [], SC.C.decode
+    monkeypatch.setattr(SC.C, "decode", lambda batch: parts.append(batch.rdd.getNumPartitions()) or decode(batch))
+    deliver(spark.sql("SELECT 0 AS partition, id AS offset, timestamp_seconds(id) AS timestamp, 't' AS topic, '{}' AS value FROM range(100)"), f"{tmp_path}/source", "part-0")
+    rules = SC.RuleSource(lambda: tables.rule_snapshot(spark, sf001), lambda: tables.rule_changes(spark, sf001))
+    source = topics.file_topic(spark, f"{tmp_path}/source/*")
+    SC.start_change_routing(spark, source, rules, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert parts == [spark.sparkContext.defaultParallelism]
+
+
 def test_an_old_write_never_brings_a_deleted_row_back(spark):
     writes = spark.createDataFrame(
         [
