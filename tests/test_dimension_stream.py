@@ -58,6 +58,22 @@ def test_a_file_of_changes_is_decoded_on_all_cores(spark, sf001, tmp_path, monke
     assert parts == [spark.sparkContext.defaultParallelism]
 
 
+def test_all_outputs_of_a_trigger_share_one_decoding(spark, sf001, tmp_path, monkeypatch):
+    decoded, decode = spark.sparkContext.accumulator(0), SC.C.decode
+
+    @F.udf("string")
+    def counted(value):
+        decoded.add(1)
+        return value
+
+    monkeypatch.setattr(SC.C, "decode", lambda batch: decode(batch.withColumn("value", counted("value"))))
+    deliver(tables.db_changes(spark, sf001).limit(50), f"{tmp_path}/source", "part-0")
+    rules = SC.RuleSource(lambda: tables.rule_snapshot(spark, sf001), lambda: tables.rule_changes(spark, sf001))
+    source = topics.file_topic(spark, f"{tmp_path}/source/*")
+    SC.start_change_routing(spark, source, rules, f"{tmp_path}/out", f"{tmp_path}/checkpoint", enrich_orders=True).awaitTermination()
+    assert decoded.value == 50
+
+
 def test_an_old_write_never_brings_a_deleted_row_back(spark):
     writes = spark.createDataFrame(
         [
