@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shopwire.operators import payments as ops
 from shopwire.session import settings
 from shopwire.sources import files as line_source
+from shopwire.sources import topics
+from shopwire.streaming import logs as SL
 from shopwire.streaming import payments as SP
 
 from .helpers import rows
@@ -203,6 +205,18 @@ def test_log_streams_equal_batch_after_restarts(spark, default_state_store):
     assert rows(sink.messages(spark)) == rows(log_ops.topic_records(repaired).select("topic", "value"))
 
 
+@pytest.mark.parametrize("start", [SL.start_new_visitor_repair])
+def test_log_streams_have_a_state_store_for_each_core(spark, tmp_path, start):
+    # Made-up log record with a new-visitor claim.
+    record = '{"common": {"mid": "a", "is_new": "1"}, "ts": 1}'
+    arrived = spark.sql(f"SELECT 0 AS partition, 0L AS offset, timestamp_seconds(1) AS timestamp, 't' AS topic, '{record}' AS value")
+    arrived.write.parquet(f"{tmp_path}/source")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 3)}):
+        start(topics.file_topic(spark, f"{tmp_path}/source"), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    stores = spark.read.format("state-metadata").load(f"{tmp_path}/checkpoint")
+    assert [r["numPartitions"] for r in stores.collect()] == [spark.sparkContext.defaultParallelism]
+
+
 def test_a_delivered_batch_is_not_sent_again(spark, tmp_path, monkeypatch):
     from shopwire.sources import topics
 
