@@ -205,7 +205,7 @@ def test_log_streams_equal_batch_after_restarts(spark, default_state_store):
     assert rows(sink.messages(spark)) == rows(log_ops.topic_records(repaired).select("topic", "value"))
 
 
-@pytest.mark.parametrize("start", [SL.start_new_visitor_repair])
+@pytest.mark.parametrize("start", [SL.start_new_visitor_repair, SL.start_log_cleaning])
 def test_log_streams_have_a_state_store_for_each_core(spark, tmp_path, start):
     # Made-up log record with a new-visitor claim.
     record = '{"common": {"mid": "a", "is_new": "1"}, "ts": 1}'
